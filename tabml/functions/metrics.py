@@ -41,14 +41,14 @@ def mae(pred: str, target: str) -> Column:
 def mape(pred: str, target: str) -> Column:
     """100 * mean |e / y| in percent; NULL when any counted target is 0."""
     has_zero = F.max((F.col(target) == 0).cast("int")) > 0
-    ratio = F.avg(F.abs(_err(pred, target) / F.col(target)))
+    ratio = F.avg(F.abs(F.try_divide(_err(pred, target), F.col(target))))
     return F.when(has_zero, F.lit(None).cast("double")).otherwise(100.0 * ratio)
 
 
 def r2(pred: str, target: str) -> Column:
     """1 - MSE / population variance of the target; NULL when that variance is 0."""
     var = F.var_pop(F.col(target))
-    return F.when(var == 0, F.lit(None).cast("double")).otherwise(1.0 - mse(pred, target) / var)
+    return F.when(var == 0, F.lit(None).cast("double")).otherwise(1.0 - F.try_divide(mse(pred, target), var))
 
 
 def regression_aggs(pred: str, target: str, names: Sequence[str] = REGRESSION_METRICS) -> list[Column]:
@@ -78,11 +78,11 @@ def confusion_aggs(pred: Column, label: str) -> list[Column]:
 def precision_recall_f1(df: DataFrame) -> DataFrame:
     """From columns tp, fp, fn add precision, recall and f1 (NULL on a zero denominator)."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    precision = F.when(tp + fp == 0, None).otherwise(tp / (tp + fp))
-    recall = F.when(tp + fn == 0, None).otherwise(tp / (tp + fn))
+    precision = F.try_divide(tp, tp + fp)
+    recall = F.try_divide(tp, tp + fn)
     out = df.withColumn("precision", precision.cast("double")).withColumn("recall", recall.cast("double"))
     p, r = F.col("precision"), F.col("recall")
-    f1 = F.when(p.isNull() | r.isNull() | (p + r == 0), None).otherwise(2 * p * r / (p + r))
+    f1 = F.when(p.isNull() | r.isNull() | (p + r == 0), None).otherwise(F.try_divide(2 * p * r, p + r))
     return out.withColumn("f1", f1.cast("double"))
 
 
@@ -126,6 +126,5 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str], score: str, label: str,
     term = F.col("_neg") * (F.col("before__pos") + F.col("_pos") / 2.0)
     out = scanned.groupBy(*group_cols).agg(
         F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum(term).alias("_num"))
-    auc = F.when((F.col("n_pos") == 0) | (F.col("n_neg") == 0), None).otherwise(
-        F.col("_num") / (F.col("n_pos") * F.col("n_neg")))
+    auc = F.try_divide(F.col("_num"), F.col("n_pos") * F.col("n_neg"))
     return out.withColumn("auc", auc.cast("double")).drop("_num")

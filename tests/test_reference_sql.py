@@ -1,0 +1,47 @@
+"""Jobs against their reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tabml.plans import evaluation, linear_jobs, orders, preparation, tree_jobs
+from tabml.plans.common import sql_text
+from tests.duck import assert_matches
+
+CASES = [
+    ("order_value_regression", orders.order_value_regression, sql_text("order_value_metrics")),
+    ("observations_validate", preparation.observations_validate, preparation.REASON_COUNTS_SQL),
+    ("observations_upsert", preparation.observations_upsert, preparation.CURRENT_OBSERVATIONS_SQL),
+    ("training_table", preparation.training_table, preparation.TRAINING_TABLE_SQL),
+    ("center_columns", preparation.center_columns, preparation.CENTERED_CLINIC_SQL),
+    ("covariance_matrix", preparation.covariance_matrix, preparation.CLINIC_COVARIANCE_SQL),
+    ("impurity", preparation.impurity, preparation.LABEL_IMPURITY_SQL),
+    ("linreg_job", linear_jobs.linreg_job, linear_jobs.LINREG_COEFFICIENTS_SQL),
+    ("linear_penalty", linear_jobs.linear_penalty, linear_jobs.ELASTIC_NET_COEFFICIENTS_SQL),
+    ("linear_rate_schedule", linear_jobs.linear_rate_schedule, linear_jobs.RATE_SCHEDULE_COEFFICIENTS_SQL),
+    ("logreg_job", linear_jobs.logreg_job, linear_jobs.LOGREG_VALIDATION_SQL),
+    ("logreg_loss_history", linear_jobs.logreg_loss_history, linear_jobs.LOSS_HISTORY_SQL),
+    ("split_points_exact", tree_jobs.split_points_exact, tree_jobs.EXACT_THRESHOLDS_SQL),
+    ("best_split", tree_jobs.best_split, tree_jobs.BEST_ROOT_SPLIT_SQL),
+    ("metric_mse_rmse", evaluation.metric_mse_rmse, evaluation.SQUARED_ERROR_BY_MODEL_SQL),
+    ("metric_mae", evaluation.metric_mae, evaluation.ABSOLUTE_ERROR_BY_MODEL_SQL),
+    ("metric_mape", evaluation.metric_mape, evaluation.PERCENT_ERROR_BY_MODEL_SQL),
+    ("metric_r2", evaluation.metric_r2, evaluation.DETERMINATION_BY_MODEL_SQL),
+    ("metric_accuracy", evaluation.metric_accuracy, evaluation.ACCURACY_BY_MODEL_SQL),
+    ("metric_precision_recall_f1", evaluation.metric_precision_recall_f1,
+     evaluation.PRECISION_RECALL_BY_MODEL_SQL),
+    ("metric_roc_auc", evaluation.metric_roc_auc, evaluation.ROC_AUC_BY_MODEL_SQL),
+    ("metric_log_loss", evaluation.metric_log_loss, evaluation.LOG_LOSS_BY_MODEL_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, tiny, name, job, sql):
+    assert_matches(job(spark, tiny), sql, tiny)
+
+
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in (
+    "observations_validate", "observations_upsert", "training_table", "impurity", "metric_roc_auc",
+    "metric_mape", "metric_precision_recall_f1", "split_points_exact")], ids=lambda c: c if isinstance(c, str) else "")
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name, job, sql):
+    assert_matches(job(spark, odd), sql, odd)

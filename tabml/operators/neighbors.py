@@ -245,11 +245,10 @@ def nearest_centre(coords: Sequence[Column], centres: Sequence[Sequence[float]])
 
 def nearest_centre_from_array(coords: Sequence[Column], centres: Column) -> Column:
     """Like :func:`nearest_centre` with centres in a column array<struct<cluster, c: array<double>>>."""
-    def dist(c):
-        return F.aggregate(F.sequence(F.lit(0), F.lit(len(coords) - 1)), F.lit(0.0),
-                           lambda acc, i: acc + F.pow(F.array(*coords)[i] - c["c"][i], 2))
-    return F.array_min(F.transform(centres, lambda c: F.struct(dist(c).alias("sq_dist"),
-                                                               c["cluster"].alias("cluster"))))
+    def option(c):
+        sq = squared_euclidean_expr(coords, [c["c"][j] for j in range(len(coords))])
+        return F.struct(sq.alias("sq_dist"), c["cluster"].alias("cluster"))
+    return F.array_min(F.transform(centres, option))
 
 
 __all__ = ["METRICS", "WEIGHTS", "knn_join", "weighted_vote", "radius_pairs", "closest_pairs",

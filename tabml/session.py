@@ -50,3 +50,10 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str):
     """Read one Parquet table of a folder of tables."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job writes its table ``name``: inside ``out_dir`` when given, else a fresh scratch folder."""
+    if out_dir:
+        return os.path.join(out_dir.rstrip("/"), name)
+    return scratch_path(spark, name)

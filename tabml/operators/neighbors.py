@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tabml.functions.distance import METRICS, block_distances, check_metric, distance_expr, squared_euclidean_expr
 
 BLOCK_ROWS = 2048
+BROADCAST_ROW_LIMIT = 1_000_000
 QUERY_CHUNK_CELLS = 4_000_000
 
 
@@ -219,7 +220,8 @@ def closest_pairs(points: DataFrame, id_col: str, group_col: str, coords: Sequen
     while widths and rounds < max_rounds:
         rounds += 1
         wt = spark.createDataFrame([(g, float(w)) for g, w in widths.items()], f"{group_col} int, _width double")
-        pts = points.join(F.broadcast(wt), on=group_col, how="inner")
+        wt = F.broadcast(wt) if len(widths) <= BROADCAST_ROW_LIMIT else wt
+        pts = points.join(wt, on=group_col, how="inner")
         pairs = radius_pairs(pts, id_col, [group_col], coords, F.col("_width"), strict=False)
         best = (pairs.where(F.col("src") < F.col("dst"))
                 .groupBy(group_col).agg(F.min(F.struct("distance", "src", "dst")).alias("_b"))

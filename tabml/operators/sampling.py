@@ -163,6 +163,20 @@ class RowSample:
         """Membership test for a frame that has ``member_col`` and the key."""
         return in_sample(self.cutoffs, member_col, "_h", self.key_col)
 
+    def member_flag(self, member) -> Column:
+        """Boolean column: is this row's key in ``member``'s sample (no explode needed)."""
+        cut = self.cutoffs[member]
+        if cut == ALL:
+            return F.lit(True)
+        if cut == NONE:
+            return F.lit(False)
+        h = hash52(self.seed, self.purpose, F.lit(member), F.col(self.key_col))
+        return (h < F.lit(cut[0])) | ((h == F.lit(cut[0])) & (F.col(self.key_col) <= F.lit(cut[1])))
+
+    def weight_array(self) -> Column:
+        """array<double> of 1/0 sample weights, one per member in member order."""
+        return F.array(*[self.member_flag(m).cast("double") for m in self.members])
+
     def tag(self, df: DataFrame, member_col: str = "member", out_col: str = "in_sample") -> DataFrame:
         """Explode ``df`` by member and add the membership flag."""
         arr = F.array(*[F.lit(m) for m in self.members])
@@ -237,3 +251,18 @@ def sample_features(features: Sequence[str], members: Sequence[int], fraction: f
 def feature_table(spark: SparkSession, picks: dict[int, list[str]]) -> DataFrame:
     rows = [(int(m), f, i) for m, fs in picks.items() for i, f in enumerate(fs)]
     return spark.createDataFrame(rows, "member int, feature string, position int")
+
+
+def bootstrap_weight_array(rows: DataFrame, weights: DataFrame, key_col: str, members: Sequence[int],
+                           out_col: str = "_wv") -> DataFrame:
+    """Attach ``out_col``: per member, how many times the row's key was drawn (0 if never).
+
+    ``weights`` is a (member, key, weight) table; it is regrouped per key into
+    a member -> weight map of at most len(members) entries before one join.
+    """
+    per_key = weights.groupBy(key_col).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("member").cast("int"), F.col("weight").cast("double"))))
+        .alias("_wmap"))
+    joined = rows.join(per_key, key_col, "left")
+    arr = F.array(*[F.coalesce(F.col("_wmap")[F.lit(int(m))], F.lit(0.0)) for m in members])
+    return joined.withColumn(out_col, arr).drop("_wmap")

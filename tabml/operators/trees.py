@@ -38,6 +38,19 @@ from pyspark.sql import functions as F
 GAIN_TOL = 1e-10
 
 
+def sql_double(x: float) -> str:
+    """A double literal in Spark SQL text that round-trips exactly."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
+def sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass
 class Node:
     path: str
@@ -64,32 +77,36 @@ class TreeEnsemble:
     def members(self) -> list[int]:
         return sorted(self.trees)
 
-    def value_expr(self, member: int, nulls_give_null: bool = True) -> Column:
-        """Leaf value of ``member``'s tree for each row, compiled to nested CASE."""
+    def value_sql(self, member: int, nulls_give_null: bool = True) -> str:
+        """Leaf value of ``member``'s tree for each row, as nested SQL CASE text."""
         tree = self.trees[member]
 
-        def build(path: str) -> Column:
+        def build(path: str) -> str:
             node = tree[path]
             if node.is_leaf:
-                return F.lit(float(node.value) if node.value is not None else None).cast("double")
-            x = F.col(node.feature)
-            go = F.when(x <= F.lit(node.threshold), build(path + "L")).otherwise(build(path + "R"))
+                return "CAST(NULL AS DOUBLE)" if node.value is None else sql_double(node.value)
+            x = sql_name(node.feature)
+            go = f"CASE WHEN {x} <= {sql_double(node.threshold)} THEN {build(path + 'L')} ELSE {build(path + 'R')} END"
             if nulls_give_null:
-                return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("double")).otherwise(go)
+                return f"CASE WHEN {x} IS NULL OR isnan({x}) THEN CAST(NULL AS DOUBLE) ELSE {go} END"
             return go
         return build("")
 
+    def value_expr(self, member: int, nulls_give_null: bool = True) -> Column:
+        """Leaf value of ``member``'s tree for each row, compiled to nested CASE."""
+        return F.expr(self.value_sql(member, nulls_give_null))
+
     def leaf_expr(self, member: int) -> Column:
         """Path of the leaf each row reaches in ``member``'s tree."""
         tree = self.trees[member]
 
-        def build(path: str) -> Column:
+        def build(path: str) -> str:
             node = tree[path]
             if node.is_leaf:
-                return F.lit(path)
-            x = F.col(node.feature)
-            return F.when(x <= F.lit(node.threshold), build(path + "L")).otherwise(build(path + "R"))
-        return build("")
+                return sql_string(path)
+            return (f"CASE WHEN {sql_name(node.feature)} <= {sql_double(node.threshold)} "
+                    f"THEN {build(path + 'L')} ELSE {build(path + 'R')} END")
+        return F.expr(build(""))
 
     def leaf_count(self, member: int) -> int:
         return sum(1 for n in self.trees[member].values() if n.is_leaf)
@@ -196,38 +213,39 @@ class TreeGrower:
 
     # -- routing ----------------------------------------------------------
     @staticmethod
-    def _route(tree: dict[str, Node], open_paths: set[str]) -> Column:
-        def build(path: str) -> Column:
+    def _route(tree: dict[str, Node], open_paths: set[str]) -> str:
+        def build(path: str) -> str:
             if path in open_paths:
-                return F.lit(path)
+                return sql_string(path)
             node = tree.get(path)
             if node is None or node.state != "split":
-                return F.lit(None).cast("string")
-            x = F.col(node.feature)
-            return F.when(x <= F.lit(node.threshold), build(path + "L")).otherwise(build(path + "R"))
+                return "CAST(NULL AS STRING)"
+            return (f"CASE WHEN {sql_name(node.feature)} <= {sql_double(node.threshold)} "
+                    f"THEN {build(path + 'L')} ELSE {build(path + 'R')} END")
         return build("")
 
     # -- one level ----------------------------------------------------------
     def _level(self, rows: DataFrame, trees: dict, open_nodes: dict, features: dict, edges: dict,
                all_features: list[str]) -> dict:
         members = [m for m in open_nodes if open_nodes[m]]
-        route = None
-        for m in members:
-            r = self._route(trees[m], set(open_nodes[m]))
-            route = F.when(F.col("member") == m, r) if route is None else route.when(F.col("member") == m, r)
+        route = F.expr("CASE member " + " ".join(
+            f"WHEN {m} THEN {self._route(trees[m], set(open_nodes[m]))}" for m in members) + " END")
         fidx = {f: i for i, f in enumerate(all_features)}
         keyed = []
         for f in all_features:
-            key = None
-            for m in members:
-                if f not in features[m]:
-                    continue
+            users = [m for m in members if f in features[m]]
+            if not users:
+                continue
+            x = f"CAST({sql_name(f)} AS DOUBLE)"
+            keys, hist = [], []
+            for m in users:
                 e = edges[(m, f)]
-                x = F.col(f).cast("double")
-                k = x if e is None else sum((x > F.lit(t)).cast("int") for t in e).cast("double")
-                key = F.when(F.col("member") == m, k) if key is None else key.when(F.col("member") == m, k)
-            if key is not None:
-                keyed.append(F.struct(F.lit(fidx[f]).alias("fi"), key.alias("k")))
+                k = x if e is None else ("CAST(" + " + ".join(f"CAST({x} > {sql_double(t)} AS INT)" for t in e)
+                                         + " AS DOUBLE)")
+                keys.append(f"WHEN {m} THEN {k}")
+                hist.append(f"WHEN {m} THEN {'true' if e is not None else 'false'}")
+            keyed.append(F.expr(f"named_struct('fi', {fidx[f]}, 'k', CASE member {' '.join(keys)} END, "
+                                f"'h', CASE member {' '.join(hist)} END)"))
         extras = self.extras
         base = (rows.select(F.posexplode("_wv").alias("member", "_w"), *all_features, "_t", *extras)
                 .where(F.col("_w") > 0)
@@ -238,53 +256,17 @@ class TreeGrower:
                    .where(F.col("p.k").isNotNull())
         agg = long.groupBy("member", "node", F.col("p.fi").alias("fi"), F.col("p.k").alias("k")).agg(
             F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_t")).alias("s"),
-            *[F.sum(F.col("_w") * F.col(e)).alias(f"x_{e}") for e in extras])
+            *[F.sum(F.col("_w") * F.col(e)).alias(f"x_{e}") for e in extras],
+            F.first("p.h").alias("hist_last_ok"))
         wf = Window.partitionBy("member", "node", "fi")
         wc = wf.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = ["n", "s", *[f"x_{e}" for e in extras]]
-        cand = agg.select("member", "node", "fi", "k",
+        cand = agg.select("member", "node", "fi", "k", "hist_last_ok",
                           *[F.sum(c).over(wc).alias(f"l_{c}") for c in sums],
                           *[F.sum(c).over(wf).alias(f"t_{c}") for c in sums],
                           F.lead("k").over(wf.orderBy("k")).alias("k_next"),
                           F.min("k").over(wf).alias("k_min"),
                           F.count(F.lit(1)).over(wf).alias("n_keys"))
-        # Threshold of each candidate, per (member, feature) mode.
-        thr_exact = F.when(F.col("n_keys") == 1, F.col("k")).otherwise((F.col("k") + F.col("k_next")) / 2)
-        valid_exact = (F.col("n_keys") == 1) | F.col("k_next").isNotNull()
-        thr = None
-        valid = None
-        for m in members:
-            for f in features[m]:
-                e = edges[(m, f)]
-                sel = (F.col("member") == m) & (F.col("fi") == fidx[f])
-                if e is None:
-                    t, v = thr_exact, valid_exact
-                else:
-                    arr = F.array(*[F.lit(x) for x in e])
-                    t = F.element_at(arr, F.col("k").cast("int") + 1)
-                    v = F.col("k") < len(e)
-                thr = F.when(sel, t) if thr is None else thr.when(sel, t)
-                valid = F.when(sel, v) if valid is None else valid.when(sel, v)
-        cand = cand.withColumn("thr", thr).withColumn("ok", valid)
-        # Histogram features whose lowest populated bin is above 0 also offer an empty left side.
-        empty_left = []
-        for m in members:
-            for f in features[m]:
-                e = edges[(m, f)]
-                if e is not None:
-                    empty_left.append(((F.col("member") == m) & (F.col("fi") == fidx[f]), e[0]))
-        if empty_left:
-            lo_thr = None
-            lo_ok = F.lit(False)
-            for sel, t0 in empty_left:
-                lo_thr = F.when(sel, F.lit(t0)) if lo_thr is None else lo_thr.when(sel, F.lit(t0))
-                lo_ok = lo_ok | sel
-            lows = (cand.where(lo_ok & (F.col("k") == F.col("k_min")) & (F.col("k_min") >= 1))
-                    .select("member", "node", "fi", "k", *[F.lit(0.0).alias(f"l_{c}") for c in sums],
-                            *[F.col(f"t_{c}") for c in sums], "k_next", "k_min", "n_keys",
-                            lo_thr.alias("thr"), F.lit(True).alias("ok")))
-            cand = cand.unionByName(lows)
-        cand = cand.where(F.col("ok"))
         n, s, nl, sl = F.col("t_n"), F.col("t_s"), F.col("l_n"), F.col("l_s")
         nr, sr = n - nl, s - sl
         if self.criterion == "variance":
@@ -293,18 +275,49 @@ class TreeGrower:
             gain = (_impurity_col(self.criterion, n, s) - nl / n * _impurity_col(self.criterion, nl, sl)
                     - nr / n * _impurity_col(self.criterion, nr, sr))
         gain = F.when((nl <= 0) | (nr <= 0), F.lit(0.0)).otherwise(F.greatest(gain, F.lit(0.0)))
-        cand = cand.withColumn("gain", gain)
-        best = cand.groupBy("member", "node").agg(F.max("gain").alias("g_best"))
-        tol = F.col("g_best") - F.abs(F.col("g_best")) * GAIN_TOL
-        chosen = (cand.join(best, ["member", "node"])
-                  .where(F.col("gain") >= tol)
-                  .groupBy("member", "node")
-                  .agg(F.min(F.struct("fi", "thr", "gain", *[f"l_{c}" for c in sums],
-                                      *[f"t_{c}" for c in sums])).alias("b"))
-                  .select("member", "node", "b.*"))
+        # Candidates are ranked by key: thresholds rise with keys in both modes, so the
+        # lowest qualifying key is the lowest threshold; the driver maps keys to thresholds.
+        cand = cand.withColumn("gain", gain).withColumn("g_best", F.max("gain").over(wf))
+        per_feature = (cand.where(F.col("gain") >= F.col("g_best") - F.abs(F.col("g_best")) * GAIN_TOL)
+                       .where(F.col("k_next").isNotNull() | (F.col("n_keys") == 1) | F.col("hist_last_ok"))
+                       .groupBy("member", "node", "fi")
+                       .agg(F.min(F.struct("k", "k_next", "gain", "n_keys", *[f"l_{c}" for c in sums],
+                                           *[f"t_{c}" for c in sums])).alias("b"),
+                            F.first("k_min").alias("k_min"))
+                       .select("member", "node", "fi", "k_min", "b.*")
+                       .collect())
+        # Per node: the largest gain; gains within GAIN_TOL of it tie and go to the earlier
+        # feature, then the lower threshold.  A histogram feature whose rows all lie above its
+        # first edge also offers that edge with an empty left side and gain 0.
+        by_node: dict = {}
+        for r in per_feature:
+            d = r.asDict()
+            e = edges[(d["member"], all_features[d["fi"]])]
+            if e is None:
+                d["thr"] = d["k"] if d["n_keys"] == 1 else (d["k"] + d["k_next"]) / 2
+            elif int(d["k"]) < len(e):
+                d["thr"] = e[int(d["k"])]
+            else:
+                d["thr"] = None
+            by_node.setdefault((d["member"], d["node"]), []).append(d)
         out = {}
-        for r in chosen.collect():
-            out[(r["member"], r["node"])] = r.asDict()
+        for key, options in by_node.items():
+            best_gain = max(o["gain"] for o in options)
+            tol = abs(best_gain) * GAIN_TOL
+            choice = None
+            for o in sorted(options, key=lambda o: o["fi"]):
+                if o["gain"] < best_gain - tol:
+                    continue
+                e = edges[(key[0], all_features[o["fi"]])]
+                pick = o
+                if e is not None and o["k_min"] >= 1 and best_gain - tol <= 0 and (o["thr"] is None or e[0] < o["thr"]):
+                    pick = {**o, "thr": e[0], "gain": 0.0, **{f"l_{c}": 0.0 for c in sums}}
+                if pick["thr"] is None:
+                    continue
+                choice = pick
+                break
+            if choice is not None:
+                out[key] = choice
         return out
 
     # -- growth -------------------------------------------------------------

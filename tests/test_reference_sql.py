@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabml.plans import evaluation, linear_jobs, orders, preparation, tree_jobs
+from tabml.plans import density_jobs, evaluation, linear_jobs, neighbor_jobs, orders, preparation, tree_jobs
 from tabml.plans.common import sql_text
 from tests.duck import assert_matches
 
@@ -32,6 +32,13 @@ CASES = [
      evaluation.PRECISION_RECALL_BY_MODEL_SQL),
     ("metric_roc_auc", evaluation.metric_roc_auc, evaluation.ROC_AUC_BY_MODEL_SQL),
     ("metric_log_loss", evaluation.metric_log_loss, evaluation.LOG_LOSS_BY_MODEL_SQL),
+    ("knn_join", neighbor_jobs.knn_join, neighbor_jobs.NEAREST_VECTORS_SQL),
+    ("knn_classifier_job", neighbor_jobs.knn_classifier_job, neighbor_jobs.VECTOR_VOTE_SQL),
+    ("knn_regressor_job", neighbor_jobs.knn_regressor_job, neighbor_jobs.CLINIC_INVERSE_DISTANCE_SQL),
+    ("knn_metric_variants", neighbor_jobs.knn_metric_variants, neighbor_jobs.METRIC_WEIGHT_ACCURACY_SQL),
+    ("radius_join", neighbor_jobs.radius_join, neighbor_jobs.RADIUS_PAIRS_SQL),
+    ("closest_pair", neighbor_jobs.closest_pair, neighbor_jobs.CLOSEST_PAIR_SQL),
+    ("dbscan_job", density_jobs.dbscan_job, density_jobs.DENSITY_LABELS_SQL),
 ]
 
 
@@ -42,6 +49,7 @@ def test_job_matches_reference_sql(spark, tiny, name, job, sql):
 
 @pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in (
     "observations_validate", "observations_upsert", "training_table", "impurity", "metric_roc_auc",
-    "metric_mape", "metric_precision_recall_f1", "split_points_exact")], ids=lambda c: c if isinstance(c, str) else "")
+    "metric_mape", "metric_precision_recall_f1", "split_points_exact", "knn_classifier_job", "radius_join",
+    "dbscan_job")], ids=lambda c: c if isinstance(c, str) else "")
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_matches(job(spark, odd), sql, odd)

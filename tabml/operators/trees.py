@@ -194,10 +194,24 @@ class TreeGrower:
         all_f = sorted({f for fs in features.values() for f in fs})
         long = rows.select(F.posexplode("_wv").alias("member", "_w"), *all_f).where(F.col("_w") > 0)
         pairs = F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).cast("double").alias("x")) for f in all_f])
-        stats = (long.select("member", F.explode(pairs).alias("p"))
-                 .groupBy("member", F.col("p.f").alias("f"))
+        # Whether a column has at most B distinct values: a HyperLogLog sketch first (no shuffle of
+        # the values themselves), then an exact count only for columns the sketch puts near B.
+        values = long.select("member", F.explode(pairs).alias("p"))
+        stats = (values.groupBy("member", F.col("p.f").alias("f"))
                  .agg(F.min("p.x").alias("mn"), F.max("p.x").alias("mx"),
-                      F.countDistinct("p.x").alias("nd")).collect())
+                      F.approx_count_distinct("p.x", 0.01).alias("nd")).collect())
+        near = [(r["member"], r["f"]) for r in stats if r["nd"] <= 2 * self.bins + 2]
+        if near:
+            cond = None
+            for m, f in near:
+                c = (F.col("member") == m) & (F.col("p.f") == f)
+                cond = c if cond is None else cond | c
+            exact = {(r["member"], r["f"]): r["nd"] for r in
+                     values.where(cond).select("member", F.col("p.f").alias("f"), F.col("p.x").alias("x"))
+                     .distinct().groupBy("member", "f").agg(F.count(F.lit(1)).alias("nd")).collect()}
+            stats = [r.asDict() | {"nd": exact.get((r["member"], r["f"]), r["nd"])} for r in stats]
+        else:
+            stats = [r.asDict() for r in stats]
         got = {(r["member"], r["f"]): r for r in stats}
         out = {}
         b = self.bins
@@ -361,8 +375,12 @@ class TreeGrower:
                 del tree[p]
         return still_open
 
-    def fit(self, rows: DataFrame, features: dict[int, list[str]]) -> TreeEnsemble:
-        """``rows``: ``_wv`` weight array, feature columns, ``_t`` and extras; persist it first."""
+    def fit(self, rows: DataFrame, features: dict[int, list[str]], edges: dict | None = None) -> TreeEnsemble:
+        """``rows``: ``_wv`` weight array, feature columns, ``_t`` and extras; persist it first.
+
+        ``edges`` reuses histogram edges found earlier on the same rows and features
+        (``last_edges`` of a previous fit), saving one pass.
+        """
         members = sorted(features)
         order = []
         for m in members:
@@ -370,7 +388,8 @@ class TreeGrower:
                 if f not in order:
                     order.append(f)
         all_features = order
-        edges = self._edges(rows, features)
+        edges = edges if edges is not None else self._edges(rows, features)
+        self.last_edges = edges
         totals = (rows.select(F.posexplode("_wv").alias("member", "_w"), "_t", *self.extras)
                   .where(F.col("_w") > 0).groupBy("member")
                   .agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_t")).alias("s"),

@@ -233,8 +233,9 @@ def model_leaderboard(spark: SparkSession, base_dir: str, out_dir: str | None =
                                        "target"))
              .unionByName(valid.select("row_id", F.lit("boost").alias("model"), boost.predict().alias("prediction"),
                                        "target")))
-    preds = _materialise(spark, preds)
-    _write(preds, spark, out_dir, "leaderboard_predictions")
+    pred_path = output_path(spark, out_dir, "leaderboard_predictions")
+    preds.write.mode("overwrite").parquet(pred_path)
+    preds = spark.read.parquet(pred_path)
     scores = preds.groupBy("model").agg(F.count(F.lit(1)).alias("n"), *regression_aggs("prediction", "target",
                                                                                         ["mae", "rmse"]))
     from pyspark.sql import Window

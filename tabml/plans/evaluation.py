@@ -165,3 +165,22 @@ LOG_LOSS_BY_MODEL_SQL = f"""
 SELECT model_id, s AS split, count(*) AS n,
        -avg(label * ln(score + 1e-15) + (1 - label) * ln(1 - score + 1e-15)) AS log_loss
 FROM ({_CLF}) GROUP BY model_id, s"""
+
+_USABLE_REG = "task = 'reg' AND target IS NOT NULL AND prediction IS NOT NULL"
+_USABLE_CLF = "task = 'clf' AND label IN (0, 1) AND score IS NOT NULL"
+
+MODEL_REPORT_SQL = f"""
+WITH t AS (SELECT r.*, lower(trim(r.split)) AS s2, c.estimator, c.task
+           FROM scored_rows r LEFT JOIN run_configs c USING (model_id)),
+g AS (SELECT model_id, s2 AS split, any_value(estimator) AS estimator, any_value(task) AS task,
+             count(*) FILTER (WHERE ({_USABLE_REG}) OR ({_USABLE_CLF})) AS n,
+             avg((prediction - target) ^ 2) FILTER (WHERE {_USABLE_REG}) AS mse,
+             avg(abs(prediction - target)) FILTER (WHERE {_USABLE_REG}) AS mae,
+             var_pop(target) FILTER (WHERE {_USABLE_REG}) AS v,
+             avg(CASE WHEN (score > 0.5)::INT = label THEN 1.0 ELSE 0.0 END) FILTER (WHERE {_USABLE_CLF}) AS accuracy
+      FROM t GROUP BY model_id, s2),
+a AS ({ROC_AUC_BY_MODEL_SQL.replace("FROM scored_rows",
+                                    "FROM scored_rows WHERE model_id IN (SELECT model_id FROM run_configs WHERE task = 'clf')")})
+SELECT g.model_id, g.split, g.estimator, g.task, g.n, g.mse, g.mae,
+       CASE WHEN g.v = 0 THEN NULL ELSE 1 - g.mse / g.v END AS r2, g.accuracy, a.auc
+FROM g LEFT JOIN a USING (model_id, split)"""

@@ -23,6 +23,8 @@ CASES = [
     ("logreg_loss_history", linear_jobs.logreg_loss_history, linear_jobs.LOSS_HISTORY_SQL),
     ("split_points_exact", tree_jobs.split_points_exact, tree_jobs.EXACT_THRESHOLDS_SQL),
     ("best_split", tree_jobs.best_split, tree_jobs.BEST_ROOT_SPLIT_SQL),
+    ("split_points_histogram", tree_jobs.split_points_histogram, tree_jobs.HISTOGRAM_THRESHOLDS_SQL),
+    ("grouped_model_metrics", evaluation.grouped_model_metrics, evaluation.MODEL_REPORT_SQL),
     ("metric_mse_rmse", evaluation.metric_mse_rmse, evaluation.SQUARED_ERROR_BY_MODEL_SQL),
     ("metric_mae", evaluation.metric_mae, evaluation.ABSOLUTE_ERROR_BY_MODEL_SQL),
     ("metric_mape", evaluation.metric_mape, evaluation.PERCENT_ERROR_BY_MODEL_SQL),

@@ -178,8 +178,11 @@ def classification_rows_sql() -> str:
 
 
 def gradient_descent_sql(rows: str, target: str, n_iter: int, rate: str, logistic: bool = False,
-                         l1: float = 0.0, l2: float = 0.0, features=OBS_FEATURES) -> str:
-    """A recursive CTE ``gd(step, w0, ..., wd)``; ``rate`` is SQL over the new step number ``k``."""
+                         l1: float = 0.0, l2: float = 0.0, features=OBS_FEATURES, group: str | None = None) -> str:
+    """A recursive CTE ``gd([grp,] step, w0, ..., wd)``; ``rate`` is SQL over the new step number ``k``.
+
+    With ``group`` every value of that column of ``rows`` gets its own model.
+    """
     d = len(features)
     ws = [f"w{i}" for i in range(d + 1)]
     z = " + ".join(["g.w0"] + [f"g.w{i + 1} * t.{f}" for i, f in enumerate(features)])
@@ -196,13 +199,22 @@ def gradient_descent_sql(rows: str, target: str, n_iter: int, rate: str, logisti
         rate_k = rate.replace("k", "(step + 1)")
         updates.append(f"w{i} - ({rate_k}) * ({grad})")
     cols = ", ".join(f"t.{f} AS x_{f}" for f in features)
-    return f"""gd(step, {", ".join(ws)}) AS (
-  SELECT 0, {", ".join("1.0::DOUBLE" for _ in ws)}
+    ones = ", ".join("1.0::DOUBLE" for _ in ws)
+    if group is None:
+        return f"""gd(step, {", ".join(ws)}) AS (
+  SELECT 0, {ones}
   UNION ALL
   SELECT step + 1, {", ".join(updates)}
   FROM (SELECT g.*, {cols}, {resid} AS r FROM gd g, {rows} t WHERE g.step < {n_iter}) s
   GROUP BY step, {", ".join(ws)}
 )"""
+    return f"""gd(grp, step, {", ".join(ws)}) AS (
+  SELECT DISTINCT {group}, 0, {ones} FROM {rows} t0
+  UNION ALL
+  SELECT grp, step + 1, {", ".join(updates)}
+  FROM (SELECT g.*, {cols}, {resid} AS r FROM gd g JOIN {rows} t ON g.grp = t.{group} WHERE g.step < {n_iter}) s
+  GROUP BY grp, step, {", ".join(ws)}
+)"""
 
 
 def coefficients_sql(gd_cte: str, n_iter: int, features=OBS_FEATURES) -> str:
@@ -245,3 +257,24 @@ LOSS_HISTORY_SQL = (
     + f"1 / (1 + exp(-({_Z_G}))) AS p, t.label "
     + f"FROM gd g, {_train(classification_rows_sql())} t WHERE g.step IN (1, 3, 5, 7, 9)) x "
     + "GROUP BY step")
+
+_SOURCES_WITH_ROWS = (f"(SELECT * FROM {regression_rows_sql()} WHERE source_id IN "
+                      f"(SELECT source_id FROM {regression_rows_sql()} GROUP BY source_id HAVING count(*) >= 30))")
+
+PER_SOURCE_COEFFICIENTS_SQL = ("WITH RECURSIVE " + gradient_descent_sql(_SOURCES_WITH_ROWS, "y", 20, "0.1",
+                                                                        group="source_id") + " "
+                               + " UNION ALL ".join(f"SELECT grp AS source_id, '{t}' AS term, w{i} AS weight "
+                                                    f"FROM gd WHERE step = 20"
+                                                    for i, t in enumerate(["intercept", *OBS_FEATURES])))
+
+_OTHER_FOLDS = f"(SELECT f.fold, t.* FROM {regression_rows_sql()} t, range(0, 5) f(fold) WHERE t.row_id % 5 <> f.fold)"
+
+_Z_W = " + ".join(["w.w0"] + [f"w.w{i + 1} * v.{f}" for i, f in enumerate(OBS_FEATURES)])
+
+FOLD_ERRORS_SQL = ("WITH RECURSIVE " + gradient_descent_sql(_OTHER_FOLDS, "y", 100, "0.1", group="fold") + f""",
+w AS (SELECT * FROM gd WHERE step = 100),
+n AS (SELECT fold, count(*) AS n_train FROM {_OTHER_FOLDS} GROUP BY fold),
+e AS (SELECT w.grp AS fold, v.y, {_Z_W} AS pred FROM {regression_rows_sql()} v JOIN w ON v.row_id % 5 = w.grp)
+SELECT e.fold::INT AS fold, any_value(n.n_train) AS n_train, count(*) AS n_test, avg((pred - y) ^ 2) AS mse,
+       1 - avg((pred - y) ^ 2) / var_pop(y) AS r2
+FROM e JOIN n USING (fold) GROUP BY e.fold""")

@@ -155,7 +155,7 @@ def weights_of(df: DataFrame) -> np.ndarray:
     return np.array([r["weight"] for r in df.collect()])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL
 # DuckDB SQL that trains the same models from the tables: one recursion level per
 # gradient step, so the weights come from the data, never from Spark's output.
 

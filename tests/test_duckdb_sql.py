@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Jobs against DuckDB SQL that computes the same results from the same tables."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, tiny, name, job, sql):
+def test_job_matches_duckdb_sql(spark, tiny, name, job, sql):
     assert_matches(job(spark, tiny), sql, tiny)
 
 
@@ -55,5 +55,5 @@ def test_job_matches_reference_sql(spark, tiny, name, job, sql):
     "observations_validate", "observations_upsert", "training_table", "impurity", "metric_roc_auc",
     "metric_mape", "metric_precision_recall_f1", "split_points_exact", "knn_classifier_job", "radius_join",
     "dbscan_job")], ids=lambda c: c if isinstance(c, str) else "")
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name, job, sql):
+def test_job_matches_duckdb_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_matches(job(spark, odd), sql, odd)

@@ -133,15 +133,17 @@ def least_squares_steps(m: float, gram: np.ndarray, xty: np.ndarray, n_iter: int
     if m <= 0:
         raise ValueError("no training rows")
     w = np.ones(gram.shape[0])
-    for step in range(1, n_iter + 1):
-        grad = (2.0 / m) * (gram @ w - xty)
-        if l1:
-            grad = grad + l1 * np.sign(w)
-        if l2:
-            grad = grad + 2.0 * l2 * w
-        w = w - rate_at(rate, step) * grad
-        if check:
-            _check_finite(w, step)
+    # Without the finiteness check, a diverging run is a legitimate result: NaN / inf weights.
+    with np.errstate(over="ignore", invalid="ignore"):
+        for step in range(1, n_iter + 1):
+            grad = (2.0 / m) * (gram @ w - xty)
+            if l1:
+                grad = grad + l1 * np.sign(w)
+            if l2:
+                grad = grad + 2.0 * l2 * w
+            w = w - rate_at(rate, step) * grad
+            if check:
+                _check_finite(w, step)
     return w
 
 

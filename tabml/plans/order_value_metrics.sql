@@ -4,12 +4,13 @@ WITH RECURSIVE feat AS (
   SELECT l_orderkey AS row_id,
          (count(*) - 4) / 2.0 AS x_lines,
          (sum(l_quantity) - 100) / 60.0 AS x_qty,
-         (CAST(sum(CAST(round(l_discount * 100) AS BIGINT)) AS DOUBLE) / count(*) / 100 - 0.05) / 0.02 AS x_disc,
-         (CAST(sum(CAST(round(l_tax * 100) AS BIGINT)) AS DOUBLE) / count(*) / 100 - 0.04) / 0.015 AS x_tax,
+         (CAST(sum(CAST(round(l_discount * 100) AS BIGINT)) AS DOUBLE) / count(l_discount) / 100 - 0.05) / 0.02 AS x_disc,
+         (CAST(sum(CAST(round(l_tax * 100) AS BIGINT)) AS DOUBLE) / count(l_tax) / 100 - 0.04) / 0.015 AS x_tax,
          CAST(sum(CAST(round(l_extendedprice * 100) AS BIGINT)) AS DOUBLE) / 100 / 100000 AS y
   FROM lineitem GROUP BY l_orderkey
-), tr AS (SELECT * FROM feat WHERE row_id % 5 <> 0),
-va AS (SELECT * FROM feat WHERE row_id % 5 = 0),
+), ok AS (SELECT * FROM feat WHERE x_qty IS NOT NULL AND x_disc IS NOT NULL AND x_tax IS NOT NULL AND y IS NOT NULL),
+tr AS (SELECT * FROM ok WHERE row_id % 5 <> 0),
+va AS (SELECT * FROM ok WHERE row_id % 5 = 0),
 gd(step, w0, w1, w2, w3, w4) AS (
   SELECT 0, 1.0::DOUBLE, 1.0::DOUBLE, 1.0::DOUBLE, 1.0::DOUBLE, 1.0::DOUBLE
   UNION ALL

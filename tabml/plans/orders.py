@@ -25,14 +25,19 @@ def _hundredths(c: str):
     return F.sum(F.round(F.col(c) * 100).cast("long")).cast("double")
 
 
+def _mean_of_hundredths(c: str):
+    """avg(c) over non-null lines, summed as integer hundredths."""
+    return _hundredths(c) / F.count(c) / 100
+
+
 def order_features(lineitem: DataFrame) -> DataFrame:
     """One row per order: row_id, x_lines, x_qty, x_disc, x_tax, y, label."""
     n = F.count(F.lit(1))
     agg = lineitem.groupBy(F.col("l_orderkey").alias("row_id")).agg(
         ((n - 4) / 2.0).alias("x_lines"),
         ((F.sum("l_quantity") - 100) / 60.0).alias("x_qty"),
-        ((_hundredths("l_discount") / n / 100 - 0.05) / 0.02).alias("x_disc"),
-        ((_hundredths("l_tax") / n / 100 - 0.04) / 0.015).alias("x_tax"),
+        ((_mean_of_hundredths("l_discount") - 0.05) / 0.02).alias("x_disc"),
+        ((_mean_of_hundredths("l_tax") - 0.04) / 0.015).alias("x_tax"),
         (_hundredths("l_extendedprice") / 100 / 100000).alias("y"),
     )
     return agg.withColumn("label", (F.col("y") > 2).cast("int"))
@@ -42,7 +47,10 @@ def order_value_regression(spark: SparkSession, base_dir: str, n_iter: int = 10,
                            learning_rate: float = 0.1) -> DataFrame:
     """One row: n_train, n_valid, mse, rmse, mae, mape, r2 on held-out orders."""
     cols = ["l_orderkey", "l_quantity", "l_extendedprice", "l_discount", "l_tax"]
-    feats = order_features(read_table(spark, base_dir, "lineitem").select(*cols)).persist()
+    feats = order_features(read_table(spark, base_dir, "lineitem").select(*cols))
+    # An order whose lines all lack a value has no feature to train on or score.
+    feats = feats.where(F.col("x_qty").isNotNull() & F.col("x_disc").isNotNull() & F.col("x_tax").isNotNull()
+                        & F.col("y").isNotNull()).persist()
     train = feats.where(~is_validation())
     valid = feats.where(is_validation())
     model = LinearRegressionGD(n_iter, learning_rate).fit(train, ORDER_FEATURES, "y")

@@ -138,3 +138,31 @@ SELECT p,
        (CASE WHEN p <= 0 THEN 0 ELSE -p * log2(p) END) + (CASE WHEN 1 - p <= 0 THEN 0 ELSE -(1 - p) * log2(1 - p) END) AS entropy,
        1 - p * p - (1 - p) * (1 - p) AS gini, n_clinic, variance
 FROM a, b"""
+
+_PARAM_ORDER = ["n_iter", "learning_rate", "metric", "reg", "l1_coef", "l2_coef", "sgd_sample", "c", "k", "weight",
+                "max_depth", "min_samples_split", "max_leafs", "bins", "criterion", "n_estimators", "max_features",
+                "max_samples", "n_clusters", "n_init", "eps", "min_samples", "n_components"]
+
+
+def _config_check(name: str) -> str | None:
+    v = f"params.{name}"
+    norm = f"lower(trim({v}))"
+    if name == "metric":
+        return (f"{v} IS NOT NULL AND NOT CASE WHEN est IN ('knn_classifier', 'knn_regressor', 'agglomerative', "
+                f"'dbscan') THEN {norm} IN ('euclidean', 'manhattan', 'chebyshev', 'cosine') ELSE {norm} IN "
+                f"('mse', 'rmse', 'mae', 'mape', 'r2', 'accuracy', 'precision', 'recall', 'f1', 'roc_auc', 'logloss') END")
+    if name == "reg":
+        return f"{v} IS NOT NULL AND {norm} NOT IN ('l1', 'l2', 'elasticnet')"
+    if name == "weight":
+        return f"{v} IS NOT NULL AND {norm} NOT IN ('uniform', 'rank', 'distance')"
+    if name == "criterion":
+        return f"{v} IS NOT NULL AND {norm} NOT IN ('entropy', 'gini')"
+    if name in ("k", "n_iter", "n_estimators", "n_clusters", "min_samples", "n_components"):
+        return f"{v} IS NOT NULL AND {v} < 1"
+    return None
+
+
+CONFIG_CHECK_SQL = ("SELECT model_id, estimator, lower(trim(params.metric)) AS metric, reason IS NULL AS valid, reason "
+                    "FROM (SELECT *, CASE " + " ".join(
+                        f"WHEN {_config_check(n)} THEN '{n}'" for n in _PARAM_ORDER if _config_check(n)) +
+                    " END AS reason FROM (SELECT *, lower(trim(estimator)) AS est FROM run_configs))")

@@ -13,6 +13,7 @@ CASES = [
     ("observations_validate", preparation.observations_validate, preparation.REASON_COUNTS_SQL),
     ("observations_upsert", preparation.observations_upsert, preparation.CURRENT_OBSERVATIONS_SQL),
     ("training_table", preparation.training_table, preparation.TRAINING_TABLE_SQL),
+    ("run_config_normalize", preparation.run_config_normalize, preparation.CONFIG_CHECK_SQL),
     ("center_columns", preparation.center_columns, preparation.CENTERED_CLINIC_SQL),
     ("covariance_matrix", preparation.covariance_matrix, preparation.CLINIC_COVARIANCE_SQL),
     ("impurity", preparation.impurity, preparation.LABEL_IMPURITY_SQL),

@@ -18,6 +18,7 @@ from tabml.operators.linear import (INTERCEPT, LinearModel, LinearRegressionGD,
 from tabml.operators.svm import LinearSVM
 from tabml.plans.common import (OBS_FEATURES, classification_observations, is_validation,
                                 regression_observations)
+from tabml.session import output_path
 
 
 def _train_rows(df: DataFrame) -> DataFrame:
@@ -31,9 +32,21 @@ def linreg_model(spark: SparkSession, base_dir: str, n_iter: int = 100, rate=0.1
     return est.fit(rows, OBS_FEATURES, "y")
 
 
-def linreg_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Coefficient table of 100 full-batch least-squares steps at rate 0.1."""
-    return linreg_model(spark, base_dir).coefficients(spark)
+def linreg_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coefficient table of 100 full-batch least-squares steps at rate 0.1.
+
+    Also writes the coefficients, the validation predictions and the training
+    MSE of the final weights.
+    """
+    model = linreg_model(spark, base_dir)
+    coef = model.coefficients(spark)
+    coef.write.mode("overwrite").parquet(output_path(spark, out_dir, "linreg_coefficients"))
+    linreg_validation_predictions(spark, base_dir, model).write.mode("overwrite").parquet(
+        output_path(spark, out_dir, "linreg_validation_predictions"))
+    train = _train_rows(regression_observations(spark, base_dir)).select("y", model.score().alias("p"))
+    train.agg(*regression_aggs("p", "y", ["mse"])).write.mode("overwrite").parquet(
+        output_path(spark, out_dir, "linreg_training_mse"))
+    return coef
 
 
 def linreg_validation_predictions(spark: SparkSession, base_dir: str, model: LinearModel) -> DataFrame:
@@ -56,9 +69,14 @@ def logreg_model(spark: SparkSession, base_dir: str, **kw) -> LinearModel:
     return LogisticRegressionGD(**kw).fit(rows, OBS_FEATURES, "label")
 
 
-def logreg_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validation rows scored by a 10-step logistic regression: probability and class."""
-    model = logreg_model(spark, base_dir, n_iter=10, learning_rate=0.1)
+def logreg_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validation rows scored by a 10-step logistic regression: probability and class.
+
+    Also writes the coefficient table and the training log loss before every step.
+    """
+    model = logreg_model(spark, base_dir, n_iter=10, learning_rate=0.1, loss_every=1)
+    model.coefficients(spark).write.mode("overwrite").parquet(output_path(spark, out_dir, "logreg_coefficients"))
+    model.loss_history(spark).write.mode("overwrite").parquet(output_path(spark, out_dir, "logreg_loss_history"))
     valid = classification_observations(spark, base_dir).where(is_validation())
     return valid.select("row_id", model.probability().alias("probability"),
                         model.predict().alias("prediction"))

@@ -13,20 +13,30 @@ from pyspark.sql import functions as F
 
 from tabml.functions.metrics import entropy_of_share, gini_of_share
 from tabml.plans.common import BANKNOTE_FEATURES, CLINIC_FEATURES, complete_rows
-from tabml.session import read_table
+from tabml.session import output_path, read_table
 from tabml.sources import observations as obs
 from tabml.sources.configs import normalize_configs
 
 
-def observations_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected row counts per first failing reason, plus the 'ok' count."""
-    return obs.reason_counts(read_table(spark, base_dir, "observations"))
+def observations_validate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected row counts per first failing reason, plus the 'ok' count.
+
+    Writes the accepted rows and the quarantine (with a ``reason`` column).
+    """
+    return obs.split_valid(read_table(spark, base_dir, "observations"),
+                           output_path(spark, out_dir, "observations_accepted"),
+                           output_path(spark, out_dir, "observations_quarantine"))
 
 
-def observations_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current table: latest delivery per row id, ties with different content left out."""
-    current, _ = obs.latest_deliveries(read_table(spark, base_dir, "observations"))
-    return current
+def observations_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current table: latest delivery per row id, ties with different content left out.
+
+    The deliveries are merged into a versioned current table keyed by row id;
+    row ids whose latest deliveries conflict go to a quarantine table.
+    """
+    deliveries = read_table(spark, base_dir, "observations")
+    return obs.upsert(spark, deliveries, output_path(spark, out_dir, "observations_current"),
+                      output_path(spark, out_dir, "observations_conflicts")).select(*deliveries.columns)
 
 
 def run_config_normalize(spark: SparkSession, base_dir: str) -> DataFrame:

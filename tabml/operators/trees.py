@@ -375,11 +375,13 @@ class TreeGrower:
                 del tree[p]
         return still_open
 
-    def fit(self, rows: DataFrame, features: dict[int, list[str]], edges: dict | None = None) -> TreeEnsemble:
+    def fit(self, rows: DataFrame, features: dict[int, list[str]], edges: dict | None = None,
+            root_totals: dict | None = None) -> TreeEnsemble:
         """``rows``: ``_wv`` weight array, feature columns, ``_t`` and extras; persist it first.
 
         ``edges`` reuses histogram edges found earlier on the same rows and features
-        (``last_edges`` of a previous fit), saving one pass.
+        (``last_edges`` of a previous fit), saving one pass.  ``root_totals``
+        ({member: (n, s, {extra: sum})}) likewise replaces the pass that totals each root.
         """
         members = sorted(features)
         order = []
@@ -390,10 +392,14 @@ class TreeGrower:
         all_features = order
         edges = edges if edges is not None else self._edges(rows, features)
         self.last_edges = edges
-        totals = (rows.select(F.posexplode("_wv").alias("member", "_w"), "_t", *self.extras)
-                  .where(F.col("_w") > 0).groupBy("member")
-                  .agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_t")).alias("s"),
-                       *[F.sum(F.col("_w") * F.col(e)).alias(f"x_{e}") for e in self.extras]).collect())
+        if root_totals is not None:
+            totals = [{"member": m, "n": n, "s": t, **{f"x_{e}": ex[e] for e in self.extras}}
+                      for m, (n, t, ex) in root_totals.items()]
+        else:
+            totals = (rows.select(F.posexplode("_wv").alias("member", "_w"), "_t", *self.extras)
+                      .where(F.col("_w") > 0).groupBy("member")
+                      .agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_t")).alias("s"),
+                           *[F.sum(F.col("_w") * F.col(e)).alias(f"x_{e}") for e in self.extras]).collect())
         trees: dict[int, dict[str, Node]] = {m: {} for m in members}
         n_train = 0.0
         for r in totals:

@@ -59,6 +59,3 @@ def pca_then_kmeans(spark: SparkSession, base_dir: str, k: int = 10, out_dir: st
     labelled = km.assign(projected.withColumn("_group", F.lit(0)), k)
     return labelled.select("row_id", *pcs, "cluster")
 
-
-_VEC = """(SELECT row_id, features FROM vector_rows
-  WHERE features IS NOT NULL AND len(features) = 16 AND len(list_filter(features, lambda x: x IS NULL)) = 0)"""

@@ -110,10 +110,10 @@ def bagging_regressor_job(spark: SparkSession, base_dir: str, members: int = 10,
                  for m, s in zip(range(members), [mm.score() for mm in models])]
     oob = (train.join(drawn, "row_id", "left")
            .select("target", *[t.alias(f"_o{i}") for i, t in enumerate(oob_terms)]))
-    oob = oob.select("target", (F.aggregate(F.filter(F.array(*[f"_o{i}" for i in range(len(oob_terms))]),
-                                                     lambda x: x.isNotNull()), F.lit(0.0), lambda a, x: a + x)
-                                / F.size(F.filter(F.array(*[f"_o{i}" for i in range(len(oob_terms))]),
-                                                  lambda x: x.isNotNull()))).alias("p"))
+    present = F.filter(F.array(*[f"_o{i}" for i in range(len(oob_terms))]), lambda x: x.isNotNull())
+    # A row that every member drew has no out-of-bag prediction (NULL) and drops out.
+    oob = oob.select("target", F.try_divide(F.aggregate(present, F.lit(0.0), lambda a, x: a + x),
+                                            F.size(present).cast("double")).alias("p"))
     _write(oob.where(F.col("p").isNotNull()).agg(*regression_aggs("p", "target", ["r2"])), spark, out_dir,
            "bagging_oob_r2")
     return scaled.where(is_validation()).select("row_id", mean.alias("prediction"))
@@ -133,7 +133,8 @@ def bagging_classifier_job(spark: SparkSession, base_dir: str, members: int = 10
     _write(model.nodes(spark), spark, out_dir, "bagging_nodes")
     oob = weighted.select("target", model.oob_mean().alias("p")).where(F.col("p").isNotNull())
     pred = (F.col("p") > 0.5).cast("int")
-    _write(oob.agg((F.count_if((pred == 1) & (F.col("target") == 1)) / F.count_if(pred == 1)).alias("oob_precision")),
+    _write(oob.agg(F.try_divide(F.count_if((pred == 1) & (F.col("target") == 1)).cast("double"),
+                                F.count_if(pred == 1).cast("double")).alias("oob_precision")),
            spark, out_dir, "bagging_oob_precision")
     p_mean = model.mean()
     return rows.where(is_validation()).select("row_id", p_mean.alias("p_mean"),

@@ -27,7 +27,7 @@ def _hundredths(c: str):
 
 def _mean_of_hundredths(c: str):
     """avg(c) over non-null lines, summed as integer hundredths."""
-    return _hundredths(c) / F.count(c) / 100
+    return F.try_divide(_hundredths(c), F.count(c).cast("double")) / 100
 
 
 def order_features(lineitem: DataFrame) -> DataFrame:

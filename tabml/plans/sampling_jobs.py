@@ -47,3 +47,32 @@ def oob_rows(spark: SparkSession, base_dir: str, members: int = 5, size: float =
     ids = read_table(spark, base_dir, "banknote_scans").select("row_id").distinct()
     sample = RowSample(ids, "row_id", list(range(members)), size, seed, purpose="oob_rows")
     return sample.out_of_bag(ids).select(F.col("member").cast("int"), "row_id")
+
+
+# ----------------------------------------------------------------- DuckDB SQL
+# The same keyed draws by sorting: a member's sample is its m smallest (hash, key) pairs.
+
+def _hash_sql(purpose: str, member: str, key: str) -> str:
+    return f"('0x' || substr(md5('42:{purpose}:' || {member} || ':' || {key}), 1, 13))::BIGINT"
+
+
+DRAWN_ROWS_SQL = f"""
+WITH ids AS (SELECT DISTINCT row_id FROM observations),
+h AS (SELECT row_id, {_hash_sql('sample_rows', "'0'", 'row_id::VARCHAR')} AS h FROM ids)
+SELECT row_id FROM (SELECT row_id, row_number() OVER (ORDER BY h, row_id) AS rk FROM h)
+WHERE rk <= (SELECT round_even(count(*) * 0.1, 0) FROM ids)"""
+
+UNDRAWN_ROWS_SQL = f"""
+WITH ids AS (SELECT DISTINCT row_id FROM banknote_scans),
+h AS (SELECT m.member, row_id, {_hash_sql('oob_rows', 'm.member::VARCHAR', 'row_id::VARCHAR')} AS h
+      FROM ids, range(0, 5) m(member)),
+r AS (SELECT *, row_number() OVER (PARTITION BY member ORDER BY h, row_id) AS rk FROM h)
+SELECT member::INT AS member, row_id FROM r WHERE rk > (SELECT round_even(count(*) * 0.5, 0) FROM ids)"""
+
+PICKED_FEATURES_SQL = f"""
+WITH f AS (SELECT m.member, i, 'f_' || i AS feature FROM range(0, 10) m(member), range(0, 14) t(i)),
+h AS (SELECT *, {_hash_sql('features', 'member::VARCHAR', 'feature')} AS h FROM f),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY member ORDER BY h, feature) AS rk FROM h)
+        WHERE rk <= 7)
+SELECT member::INT AS member, feature, (row_number() OVER (PARTITION BY member ORDER BY i) - 1)::INT AS position
+FROM top"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tabml.plans import density_jobs, evaluation, linear_jobs, neighbor_jobs, orders, preparation, tree_jobs
+from tabml.plans import (density_jobs, evaluation, linear_jobs, neighbor_jobs, orders, preparation,
+                         sampling_jobs, tree_jobs)
 from tabml.plans.common import sql_text
 from tests.duck import assert_matches
 
@@ -43,6 +44,9 @@ CASES = [
     ("radius_join", neighbor_jobs.radius_join, neighbor_jobs.RADIUS_PAIRS_SQL),
     ("closest_pair", neighbor_jobs.closest_pair, neighbor_jobs.CLOSEST_PAIR_SQL),
     ("dbscan_job", density_jobs.dbscan_job, density_jobs.DENSITY_LABELS_SQL),
+    ("sample_rows", sampling_jobs.sample_rows, sampling_jobs.DRAWN_ROWS_SQL),
+    ("oob_rows", sampling_jobs.oob_rows, sampling_jobs.UNDRAWN_ROWS_SQL),
+    ("sample_features", sampling_jobs.sample_features, sampling_jobs.PICKED_FEATURES_SQL),
 ]
 
 
@@ -54,7 +58,7 @@ def test_job_matches_duckdb_sql(spark, tiny, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in (
     "observations_validate", "observations_upsert", "training_table", "impurity", "metric_roc_auc",
     "metric_mape", "metric_precision_recall_f1", "split_points_exact", "knn_classifier_job", "radius_join",
-    "dbscan_job")], ids=lambda c: c if isinstance(c, str) else "")
+    "dbscan_job", "sample_rows", "oob_rows")], ids=lambda c: c if isinstance(c, str) else "")
 def test_job_matches_duckdb_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_matches(job(spark, odd), sql, odd)
 

@@ -76,3 +76,12 @@ top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY member ORDER BY
         WHERE rk <= 7)
 SELECT member::INT AS member, feature, (row_number() OVER (PARTITION BY member ORDER BY i) - 1)::INT AS position
 FROM top"""
+
+BOOTSTRAP_WEIGHTS_SQL = f"""
+WITH ids AS (SELECT DISTINCT row_id FROM clinic_measures),
+ix AS (SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS pos FROM ids),
+sz AS (SELECT count(*) AS n, round_even(count(*) * 0.5, 0)::BIGINT AS m FROM ids),
+d AS (SELECT id // sz.m AS member, id % sz.m AS draw, sz.n FROM sz, range(0, 10 * (SELECT m FROM sz)) r(id)),
+p AS (SELECT member, floor({_hash_sql('bootstrap_rows', 'member::VARCHAR', 'draw::VARCHAR')}
+                             / 4503599627370496.0 * n)::BIGINT AS pos FROM d)
+SELECT member::INT AS member, row_id, count(*) AS weight FROM p JOIN ix USING (pos) GROUP BY member, row_id"""

@@ -46,6 +46,7 @@ CASES = [
     ("dbscan_job", density_jobs.dbscan_job, density_jobs.DENSITY_LABELS_SQL),
     ("sample_rows", sampling_jobs.sample_rows, sampling_jobs.DRAWN_ROWS_SQL),
     ("oob_rows", sampling_jobs.oob_rows, sampling_jobs.UNDRAWN_ROWS_SQL),
+    ("bootstrap_rows", sampling_jobs.bootstrap_rows, sampling_jobs.BOOTSTRAP_WEIGHTS_SQL),
     ("sample_features", sampling_jobs.sample_features, sampling_jobs.PICKED_FEATURES_SQL),
 ]
 

@@ -106,3 +106,42 @@ def split_valid(deliveries: DataFrame, accepted_path: str, quarantine_path: str)
 
 def reason_counts(deliveries: DataFrame) -> DataFrame:
     return validate(deliveries).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+BUCKET = "_bucket"
+
+
+def upsert_buckets(spark: SparkSession, deliveries: DataFrame, target_path: str, key: str = KEY,
+                   time: str = TIME, buckets: int = 64) -> None:
+    """Merge ``deliveries`` into a current table partitioned by a hash bucket of ``key``.
+
+    Only the buckets the deliveries touch are read (partition pruning) and
+    rewritten (dynamic partition overwrite), so a micro-batch costs in
+    proportion to the keys it carries, not to the whole table.  The merge is
+    the same pure function as :func:`upsert` -- the latest time per key wins,
+    exact repeats count once, conflicting ties stay flagged by ``_n_top`` --
+    so replaying a batch, or a half-finished write, converges to the same table.
+    """
+    from tabml.session import checkpoint_dir
+    cols = deliveries.columns
+    incoming = deliveries.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    merged_input = incoming
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        previous = spark.read.parquet(target_path).where(F.col(BUCKET).isin(*touched))
+        merged_input = incoming.unionByName(previous.select(*cols, BUCKET))
+    distinct = merged_input.dropDuplicates()
+    w = Window.partitionBy(key)
+    state = (distinct.withColumn("_top", F.max(time).over(w))
+             .where(F.col(time) == F.col("_top")).drop("_top")
+             .withColumn("_n_top", F.count(F.lit(1)).over(w)))
+    # Cut the lineage to the table being rewritten before overwriting its partitions.
+    checkpoint_dir(spark)
+    state = state.checkpoint(eager=True)
+    (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(target_path))

@@ -1,8 +1,8 @@
 """Streaming jobs over delivery and scoring folders.
 
 - :func:`stream_upsert_current` keeps a current table, the latest delivery
-  per key winning (the merge of :mod:`tabml.sources.observations`, which is
-  idempotent, so a replayed micro-batch changes nothing).
+  per key winning; each micro-batch rewrites only the key buckets it touches
+  and the merge is idempotent, so a replayed micro-batch changes nothing.
 - :func:`stream_linear_scores` scores deliveries with a linear model table
   and upserts the predictions by key.
 - :func:`stream_model_metrics` keeps per-model running sums in checkpointed
@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from tabml.operators.linear import finite_all, model_from_table
 from tabml.operators.neighbors import nearest_centre
 from tabml.operators.trees import TreeEnsemble
-from tabml.sources.observations import upsert
-from tabml.sources.versioned import read_current
+from tabml.sources.observations import BUCKET, upsert_buckets
 from tabml.streaming.runner import drain, file_stream
 
 
@@ -32,12 +31,10 @@ def stream_upsert_current(spark: SparkSession, source: str, table: str, checkpoi
                           key: str = "row_id", time: str = "ingested_at") -> DataFrame:
     """Merge a delivery stream into the current table at ``table``; return the current rows."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, batch, table, key=key, time=time)
+        upsert_buckets(spark, batch, table, key=key, time=time)
     drain(file_stream(spark, source), checkpoint, merge)
-    current = read_current(spark, table)
-    if current is None:
-        raise ValueError("the delivery stream held no rows")
-    return current.where(F.col("_n_top") == 1).drop("_n_top")
+    current = spark.read.parquet(table)
+    return current.where(F.col("_n_top") == 1).drop("_n_top", BUCKET)
 
 
 def stream_linear_scores(spark: SparkSession, source: str, model_table: DataFrame, table: str,
@@ -57,9 +54,9 @@ def stream_linear_scores(spark: SparkSession, source: str, model_table: DataFram
         F.xxhash64(*cols).alias("_delivery"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, batch, table, key=key, time=time)
+        upsert_buckets(spark, batch, table, key=key, time=time)
     drain(scored, checkpoint, merge)
-    current = read_current(spark, table)
+    current = spark.read.parquet(table)
     return current.where(F.col("_n_top") == 1).select(key, time, "prediction")
 
 

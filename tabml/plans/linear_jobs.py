@@ -296,3 +296,26 @@ e AS (SELECT w.grp AS fold, v.y, {_Z_W} AS pred FROM {regression_rows_sql()} v J
 SELECT e.fold::INT AS fold, any_value(n.n_train) AS n_train, count(*) AS n_test, avg((pred - y) ^ 2) AS mse,
        1 - avg((pred - y) ^ 2) / var_pop(y) AS r2
 FROM e JOIN n USING (fold) GROUP BY e.fold""")
+
+
+def logreg_rate_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic regression of the forged-note flag: 10 full-batch steps at rate 0.5 * 0.85^step.
+
+    Rows are the distinct complete banknote scans; the learning rate is a
+    function of the step number counted from 1.  Returns the (term, weight) table.
+    """
+    from tabml.plans.common import BANKNOTE_FEATURES, banknotes
+    rows = banknotes(spark, base_dir)
+    model = LogisticRegressionGD(n_iter=10, learning_rate=lambda i: 0.5 * 0.85 ** i).fit(
+        rows, BANKNOTE_FEATURES, "target")
+    return model.coefficients(spark)
+
+
+_BANKNOTE_ROWS_SQL = ("(SELECT DISTINCT * FROM banknote_scans WHERE row_id IS NOT NULL AND variance IS NOT NULL "
+                      "AND skewness IS NOT NULL AND curtosis IS NOT NULL AND entropy IS NOT NULL "
+                      "AND target IS NOT NULL)")
+
+SCHEDULED_LOGREG_COEFFICIENTS_SQL = coefficients_sql(
+    gradient_descent_sql(_BANKNOTE_ROWS_SQL, "target", 10, "0.5 * power(0.85, k)", logistic=True,
+                         features=["variance", "skewness", "curtosis", "entropy"]),
+    10, features=["variance", "skewness", "curtosis", "entropy"])

@@ -23,6 +23,7 @@ CASES = [
     ("linear_rate_schedule", linear_jobs.linear_rate_schedule, linear_jobs.RATE_SCHEDULE_COEFFICIENTS_SQL),
     ("logreg_job", linear_jobs.logreg_job, linear_jobs.LOGREG_VALIDATION_SQL),
     ("logreg_loss_history", linear_jobs.logreg_loss_history, linear_jobs.LOSS_HISTORY_SQL),
+    ("logreg_rate_schedule", linear_jobs.logreg_rate_schedule, linear_jobs.SCHEDULED_LOGREG_COEFFICIENTS_SQL),
     ("per_source_linreg", linear_jobs.per_source_linreg, linear_jobs.PER_SOURCE_COEFFICIENTS_SQL),
     ("split_points_exact", tree_jobs.split_points_exact, tree_jobs.EXACT_THRESHOLDS_SQL),
     ("best_split", tree_jobs.best_split, tree_jobs.BEST_ROOT_SPLIT_SQL),

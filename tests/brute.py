@@ -88,8 +88,25 @@ def centroid_linkage(ids, pts, n_clusters):
     return {ids[m]: c for c, members in enumerate(clusters) for m in members}
 
 
-def grow_tree(x, y, features, criterion, max_depth, max_leafs, min_split=2):
-    """Exact-threshold tree, greedy, pre-order leaf budget. Returns {path: node dict}."""
+def histogram_edges(x, bins):
+    """Per column: the bins-1 inner equal-width edges, or None when it has at most ``bins`` values."""
+    out = []
+    for j in range(x.shape[1]):
+        col = x[:, j]
+        if len(np.unique(col)) <= bins:
+            out.append(None)
+        else:
+            lo, hi = col.min(), col.max()
+            out.append([lo + i * (hi - lo) / bins for i in range(1, bins)])
+    return out
+
+
+def grow_tree(x, y, features, criterion, max_depth, max_leafs, min_split=2, edges=None):
+    """Greedy tree with a pre-order leaf budget. Returns {path: node dict}.
+
+    ``edges`` (from :func:`histogram_edges`) gives fixed candidate thresholds per
+    column; a column without edges uses midpoints of its distinct values in the node.
+    """
     budget = max(1, max_leafs - 1)
     nodes = {}
     used = [0]
@@ -107,7 +124,10 @@ def grow_tree(x, y, features, criterion, max_depth, max_leafs, min_split=2):
         parent = impurity(y[rows])
         for fi, f in enumerate(features):
             vals = np.unique(x[rows, fi])
-            thresholds = [vals[0]] if len(vals) == 1 else list((vals[:-1] + vals[1:]) / 2)
+            if edges is not None and edges[fi] is not None:
+                thresholds = list(edges[fi])
+            else:
+                thresholds = [vals[0]] if len(vals) == 1 else list((vals[:-1] + vals[1:]) / 2)
             for t in thresholds:
                 left = rows[x[rows, fi] <= t]
                 right = rows[x[rows, fi] > t]

@@ -97,3 +97,24 @@ def test_forest_members_votes_and_oob_laws(spark):
         assert (r["oob"] is None) == all(w > 0 for w in r["_wv"])
     sizes = [sum(r["_wv"][m] for r in rows) for m in range(5)]
     assert sizes == [40.0] * 5
+
+
+def test_absolute_loss_boosting_job_matches_numpy(spark, small):
+    from tabml.plans import ensemble_jobs
+    from tabml.plans.common import CLINIC_FEATURES, clinic
+    rows = clinic(spark, small).collect()
+    train = [r for r in rows if r["row_id"] % 5 != 0]
+    valid = sorted((r for r in rows if r["row_id"] % 5 == 0), key=lambda r: r["row_id"])
+    x = np.array([[r[f] for f in CLINIC_FEATURES] for r in train], dtype=float)
+    y = np.array([r["target"] for r in train], dtype=float)
+    xv = np.array([[r[f] for f in CLINIC_FEATURES] for r in valid], dtype=float)
+    edges = brute.histogram_edges(x, 16)
+    f, fv = np.full(len(y), np.median(y)), np.full(len(valid), np.median(y))
+    for _ in range(10):
+        tree = brute.grow_tree(x, np.sign(y - f), CLINIC_FEATURES, "variance", 5, 20, edges=edges)
+        paths = [_leaf(tree, r, CLINIC_FEATURES) for r in x]
+        value = {p: np.median((y - f)[[i for i, q in enumerate(paths) if q == p]]) for p in set(paths)}
+        f = f + 0.1 * np.array([value[p] for p in paths])
+        fv = fv + 0.1 * np.array([value[_leaf(tree, r, CLINIC_FEATURES)] for r in xv])
+    got = {r["row_id"]: r["prediction"] for r in ensemble_jobs.boost_absolute_fit(spark, small).collect()}
+    assert np.allclose([got[r["row_id"]] for r in valid], fv)

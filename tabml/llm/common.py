@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabml.functions.ordered import range_buckets
 from tabml.session import scratch_path
 
-ROWS_PER_RANGE = 4096
+ROWS_PER_RANGE = 1024
 BITS_AT_ONCE = 1 << 16
 
 

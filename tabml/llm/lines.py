@@ -26,11 +26,12 @@ def _row_key() -> Column:
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """(row_key, doc_id, place, line, line_key) of every line; null texts have none."""
-    lines = docs.where("text is not null").select(
+    """(row_key, doc_id, place, line, chars, line_key) of every line; null texts have none."""
+    measured = F.transform(F.split("text", "\n", -1), lambda line: F.struct(
+        line.alias("line"), F.char_length(line).alias("chars"), F.xxhash64(line, F.char_length(line)).alias("line_key")))
+    return docs.where("text is not null").select(
         _row_key().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"),
-        F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
-    return lines.withColumn("line_key", F.xxhash64("line", F.char_length("line")))
+        F.posexplode(measured).alias("place", "of")).select("row_key", "doc_id", "place", "of.*")
 
 
 def _segment_key(line: Column, length: Column, segment: int, start: Column, n: int) -> Column:
@@ -59,8 +60,8 @@ def _probes(max_edits: int) -> Column:
 def near_earlier_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(line_key) of the distinct lines of at least ``min_chars`` characters that a near-equal line precedes."""
     counts = F.array(*[F.regexp_count("line", F.lit(c)) for c in COUNTED])
-    long_lines = lines.where(F.char_length("line") >= min_chars)
-    keyed = long_lines.select("line_key", F.struct("doc_id", "place").alias("at"), F.char_length("line").alias("chars"),
+    long_lines = lines.where(F.col("chars") >= min_chars)
+    keyed = long_lines.select("line_key", F.struct("doc_id", "place").alias("at"), "chars",
                               counts.alias("letters"), _indexed(max_edits).alias("index"), _probes(max_edits).alias("probe"))
     distinct = saved(keyed.groupBy("line_key").agg(F.min("at").alias("at"), *[F.any_value(c).alias(c) for c in (
         "chars", "letters", "index", "probe")]), "distinct-lines")

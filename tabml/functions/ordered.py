@@ -32,6 +32,8 @@ def range_buckets(df: DataFrame, order_col: str, n_buckets: int = 64,
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = df.approxQuantile(order_col, probs, rel_err) if n_buckets > 1 else []
     inner = sorted({float(c) for c in cuts if c is not None})
+    if not inner:  # an empty table, or a single key
+        return df.withColumn(out_col, F.lit(0))
     splits = [float("-inf")] + inner + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=order_col, outputCol=out_col,
                             handleInvalid="keep")

@@ -192,20 +192,21 @@ def radius_pairs(points: DataFrame, id_col: str, group_cols: Sequence[str], coor
 
 
 def closest_pairs(points: DataFrame, id_col: str, group_col: str, coords: Sequence[str],
-                  start_factor: float = 0.25, growth: float = 4.0, max_rounds: int = 40) -> DataFrame:
+                  start_factor: float = 0.25, growth: float = 4.0) -> DataFrame:
     """Per group, the pair i < j of least Euclidean distance (ties: lowest i, then j).
 
     Every pair closer than the cell width is found by the grid join, so once
     a group has any pair within its width, its closest pair is among them.
     The width starts near the mean spacing of the group (from its bounding
-    box and count) and grows geometrically for groups still without a pair.
+    box and count) and grows geometrically for groups still without a pair,
+    until it spans the whole box: a group without one then has none.
     """
     spark = points.sparkSession
     dims = len(coords)
     stats = points.groupBy(group_col).agg(
         F.count(F.lit(1)).alias("_n"),
         *[(F.max(c) - F.min(c)).alias(f"_e{i}") for i, c in enumerate(coords)]).collect()
-    widths = {}
+    widths, spans = {}, {}
     for r in stats:
         if r["_n"] < 2:
             continue
@@ -215,10 +216,9 @@ def closest_pairs(points: DataFrame, id_col: str, group_col: str, coords: Sequen
         for e in extents:
             vol *= e if e > 0 else span
         widths[r[group_col]] = start_factor * (vol / r["_n"]) ** (1.0 / dims)
+        spans[r[group_col]] = span * dims
     found = []
-    rounds = 0
-    while widths and rounds < max_rounds:
-        rounds += 1
+    while widths:
         wt = spark.createDataFrame([(g, float(w)) for g, w in widths.items()], f"{group_col} int, _width double")
         wt = F.broadcast(wt) if len(widths) <= BROADCAST_ROW_LIMIT else wt
         pts = points.join(wt, on=group_col, how="inner")
@@ -231,7 +231,7 @@ def closest_pairs(points: DataFrame, id_col: str, group_col: str, coords: Sequen
         for r in best:
             found.append((r[group_col], r["id_i"], r["id_j"], r["distance"]))
             widths.pop(r[group_col], None)
-        widths = {g: w * growth for g, w in widths.items()}
+        widths = {g: w * growth for g, w in widths.items() if w <= spans[g]}
     return spark.createDataFrame(found, f"{group_col} int, id_i bigint, id_j bigint, distance double")
 
 

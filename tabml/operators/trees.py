@@ -36,6 +36,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 GAIN_TOL = 1e-10
+#: A difference of two means below this share of the mean is rounding, as in a node whose targets are all equal.
+MEAN_ROUNDING = 1e-12
 
 
 def sql_double(x: float) -> str:
@@ -284,7 +286,8 @@ class TreeGrower:
         n, s, nl, sl = F.col("t_n"), F.col("t_s"), F.col("l_n"), F.col("l_s")
         nr, sr = n - nl, s - sl
         if self.criterion == "variance":
-            gain = (nl * nr) / (n * n) * F.pow(sl / nl - sr / nr, 2)
+            apart = F.abs(sl / nl - sr / nr)
+            gain = F.when(apart > F.abs(s / n) * MEAN_ROUNDING, (nl * nr) / (n * n) * apart * apart).otherwise(F.lit(0.0))
         else:
             gain = (_impurity_col(self.criterion, n, s) - nl / n * _impurity_col(self.criterion, nl, sl)
                     - nr / n * _impurity_col(self.criterion, nr, sr))

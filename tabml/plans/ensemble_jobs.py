@@ -36,8 +36,7 @@ def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- forests
 
-def clinic_forest(spark: SparkSession, base_dir: str):
-    rows = clinic(spark, base_dir)
+def clinic_forest(rows: DataFrame):
     forest = RandomForest("variance", n_estimators=5, max_features=0.5, max_samples=0.5, max_depth=4,
                           max_leafs=20, bins=16, seed=42)
     model, weighted = forest.fit(rows, "row_id", CLINIC_FEATURES, "target")
@@ -46,7 +45,7 @@ def clinic_forest(spark: SparkSession, base_dir: str):
 
 def forest_regressor_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """(n_trees, n_rows, oob_rows, oob_mae) of a five-tree regression forest on clinic measures."""
-    model, weighted = clinic_forest(spark, base_dir)
+    model, weighted = clinic_forest(clinic(spark, base_dir))
     _write(model.nodes(spark), spark, out_dir, "forest_nodes")
     _write(model.importance(spark), spark, out_dir, "forest_importance")
     _write(model.oob_predictions(weighted, "row_id"), spark, out_dir, "forest_oob_predictions")
@@ -224,7 +223,7 @@ def model_leaderboard(spark: SparkSession, base_dir: str, out_dir: str | None =
                                                                   CLINIC_FEATURES, "target")
     tree = fit_tree(train_raw, CLINIC_FEATURES, "target",
                     TreeGrower("variance", max_depth=5, min_samples_split=2, max_leafs=20, bins=None))
-    forest, _ = clinic_forest(spark, base_dir)
+    forest, _ = clinic_forest(train_raw)
     boost, _ = clinic_absolute_boost(spark, base_dir)
     preds = (scaled.where(is_validation()).select("row_id", F.lit("linear").alias("model"),
                                                   linear.score().alias("prediction"), "target")

@@ -96,9 +96,13 @@ def logreg_loss_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def svm_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Soft-margin SVM (10 epochs, rate 0.001, C = 1) on the observation label: weights and bias."""
+    """Soft-margin SVM on the observation label: weights and bias.
+
+    Features are near unit scale but for rare sentinel values, which are clipped to [-10, 10].
+    """
     rows = _train_rows(classification_observations(spark, base_dir))
-    model = LinearSVM(n_iter=10, learning_rate=0.001, c=1.0).fit(rows, OBS_FEATURES, "label")
+    clipped = rows.withColumns({f: F.greatest(F.lit(-10.0), F.least(F.lit(10.0), F.col(f))) for f in OBS_FEATURES})
+    model = LinearSVM().fit(clipped, OBS_FEATURES, "label")
     return model.coefficients(spark)
 
 
@@ -123,19 +127,18 @@ def kfold_linreg_cv(spark: SparkSession, base_dir: str, n_iter: int = 100, rate:
     """Five folds by row id % 5; each fold's model trains on the other four.
 
     One grouped Gram pass gives per-fold statistics; a fold's training Gram
-    is the total minus its own.  Scoring all folds is one more pass.
+    adds up those of the others (taking its own from the total would lose all
+    precision where it holds a very large value).  Scoring is one more pass.
     """
     rows = regression_observations(spark, base_dir).withColumn("fold", (F.col("row_id") % 5).cast("int"))
     rows = rows.persist()
     stats = gram_stats(rows, OBS_FEATURES, "y", group_cols=["fold"])
-    m_all = sum(v[0] for v in stats.values())
-    g_all = sum(v[1] for v in stats.values())
-    b_all = sum(v[2] for v in stats.values())
     terms = [INTERCEPT, *OBS_FEATURES]
     fold_models = {}
-    for (fold,), (m, g, b) in stats.items():
-        w = least_squares_steps(m_all - m, g_all - g, b_all - b, n_iter, rate, check=False)
-        fold_models[fold] = (int(round(m_all - m)), LinearModel(terms, w))
+    for (fold,) in stats:
+        m, g, b = (sum(v[i] for (other,), v in stats.items() if other != fold) for i in range(3))
+        w = least_squares_steps(m, g, b, n_iter, rate, check=False)
+        fold_models[fold] = (int(round(m)), LinearModel(terms, w))
     pred = None
     for fold, (_, model) in fold_models.items():
         branch = F.col("fold") == fold

@@ -135,7 +135,8 @@ def grow_tree(x, y, features, criterion, max_depth, max_leafs, min_split=2, edge
                     gain = 0.0
                 elif criterion == "variance":
                     nl, nr, n = len(left), len(right), len(rows)
-                    gain = nl * nr / n / n * (y[left].mean() - y[right].mean()) ** 2
+                    apart = abs(y[left].mean() - y[right].mean())
+                    gain = nl * nr / n / n * apart ** 2 if apart > 1e-12 * abs(y[rows].mean()) else 0.0
                 else:
                     gain = parent - len(left) / len(rows) * impurity(y[left]) - len(right) / len(rows) * impurity(y[right])
                 gain = max(gain, 0.0)

@@ -59,7 +59,8 @@ def _probes(max_edits: int) -> Column:
 
 def near_earlier_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(line_key) of the distinct lines of at least ``min_chars`` characters that a near-equal line precedes."""
-    counts = F.array(*[F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c))) for c in COUNTED])
+    counts = F.array(*[F.least(F.lit(127), F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c)))).cast("byte")
+                       for c in COUNTED])
     long_lines = lines.where(F.col("chars") >= min_chars)
     keyed = long_lines.select("line_key", F.struct("doc_id", "place").alias("at"), "chars",
                               counts.alias("letters"), _indexed(max_edits).alias("index"), _probes(max_edits).alias("probe"))

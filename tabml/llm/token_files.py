@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -50,18 +51,14 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def _tokenize(batches: Iterator[pd.DataFrame], path: str, end_id: int) -> Iterator[pd.DataFrame]:
-    """Ids of each document, as bytes of the narrowest type, with its position in its block."""
-    encode, block, position = encoder(path), None, 0
+    """Ids of each document, as bytes of the narrowest type."""
+    encode = encoder(path)
     end = np.array([end_id], encode.dtype).tobytes()
     for batch in batches:
         for i in range(0, len(batch), TEXTS_AT_ONCE):
             some = batch.iloc[i:i + TEXTS_AT_ONCE]
-            places = []
-            for b in some["block"]:
-                block, position = b, position + 1 if b == block else 0
-                places.append(position)
             ids = [a.tobytes() + end for a in encode.encode(some["text"].tolist())]
-            yield pd.DataFrame({"block": some["block"], "position": places, "doc_id": some["doc_id"], "ids": ids})
+            yield pd.DataFrame({"doc_id": some["doc_id"], "ids": ids})
 
 
 def _count_ids(batches: Iterator[pd.DataFrame], dtype: np.dtype, n_ids: int) -> Iterator[pd.DataFrame]:
@@ -74,23 +71,24 @@ def _count_ids(batches: Iterator[pd.DataFrame], dtype: np.dtype, n_ids: int) ->
 
 
 def _pack_blocks(batches: Iterator[pd.DataFrame], rank_of: np.ndarray, dtype: np.dtype) -> Iterator[pd.DataFrame]:
-    """Consecutive documents of a block in rows of about BLOCK_TOKENS tokens; ``part`` is the first one's position."""
-    def packed(rows: list) -> pd.DataFrame:
+    """Consecutive documents of a block in rows of about BLOCK_TOKENS tokens; ``part`` counts the block's earlier ones."""
+    def packed(rows: list, part: int) -> pd.DataFrame:
         ids = [np.frombuffer(r.ids, dtype) for r in rows]
         control, data = pack_ranks(rank_of[np.concatenate(ids)])
-        return pd.DataFrame({"block": [rows[0].block], "part": [rows[0].position],
+        return pd.DataFrame({"block": [rows[0].block], "part": [part],
                              "doc_ids": [[None if pd.isna(r.doc_id) else int(r.doc_id) for r in rows]],
                              "lengths": [[len(a) for a in ids]], "control": [control], "data": [data]})
-    rows, size = [], 0
-    for batch in batches:
-        for row in batch.itertuples():
-            if rows and (row.block != rows[0].block or row.position != rows[-1].position + 1 or size > BLOCK_TOKENS):
-                yield packed(rows)
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row.ids) // dtype.itemsize
+    rows, size, part = [], 0, 0
+    for row in chain.from_iterable(batch.itertuples() for batch in batches):
+        opens_block = bool(rows) and row.block != rows[0].block
+        if opens_block or size > BLOCK_TOKENS:
+            yield packed(rows, part)
+            part = 0 if opens_block else part + len(rows)
+            rows, size = [], 0
+        rows.append(row)
+        size += len(row.ids) // dtype.itemsize
     if rows:
-        yield packed(rows)
+        yield packed(rows, part)
 
 
 def _unpack_blocks(batches: Iterator[pd.DataFrame], id_of: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -107,14 +105,13 @@ def _unpack_blocks(batches: Iterator[pd.DataFrame], id_of: np.ndarray) -> Iterat
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Tokenize whole texts, end each document with ``end_id`` and write blocks in ascending doc_id order.
 
-    Null texts are empty, null ids come last, rows with the same id go by text.
+    Null texts are empty, null ids come last, rows with the same id go by their tokens.  Texts are tokenized where
+    they are read; only their ids, which are smaller, are sorted.
     """
     spark, encode = docs.sparkSession, encoder(tokenizer)
     dtype, n_ids = encode.dtype, max(encode.n_ids, end_id + 1)
-    ordered = (with_id_block(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")), spark)
-               .repartition("block").sortWithinPartitions("block", F.asc_nulls_last("doc_id"), "text"))
-    tokens = saved(ordered.mapInPandas(partial(_tokenize, path=tokenizer, end_id=end_id),
-                                       "block int, position int, doc_id long, ids binary"), "token-ids")
+    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    tokens = saved(plain.mapInPandas(partial(_tokenize, path=tokenizer, end_id=end_id), "doc_id long, ids binary"), "token-ids")
     counts = (tokens.select("ids").mapInPandas(partial(_count_ids, dtype=dtype, n_ids=n_ids), "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).toPandas())  # at most one row per id of the vocabulary
     frequency = np.zeros(n_ids, np.int64)
@@ -122,7 +119,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     id_of = np.argsort(-frequency, kind="stable").astype("<u4")
     rank_of = np.empty(n_ids, "<u4")
     rank_of[id_of] = np.arange(n_ids)
-    tokens.mapInPandas(partial(_pack_blocks, rank_of=rank_of, dtype=dtype), _BLOCK).write.option(
+    ordered = with_id_block(tokens, spark).repartition("block").sortWithinPartitions(
+        "block", F.asc_nulls_last("doc_id"), "ids")
+    ordered.mapInPandas(partial(_pack_blocks, rank_of=rank_of, dtype=dtype), _BLOCK).write.option(
         "compression", "none").parquet(f"{path}/blocks")
     spark.createDataFrame([(id_of.tobytes(),)], "ids binary").write.parquet(f"{path}/ranks")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import saved, text_of
+from tabml.llm.common import saved
 from tabml.session import read_table
 
 MAX_EDITS = 2
@@ -57,27 +57,28 @@ def _probes(max_edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def near_earlier_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(line_key) of the distinct lines of at least ``min_chars`` characters that a near-equal line precedes."""
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """(line_key, at, line, chars, letters) of every distinct line: its first place, text, length and letter counts."""
     counts = F.array(*[F.least(F.lit(127), F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c)))).cast("byte")
                        for c in COUNTED])
-    long_lines = lines.where(F.col("chars") >= min_chars)
-    keyed = long_lines.select("line_key", F.struct("doc_id", "place").alias("at"), "chars",
-                              counts.alias("letters"), _indexed(max_edits).alias("index"), _probes(max_edits).alias("probe"))
-    distinct = saved(keyed.groupBy("line_key").agg(F.min("at").alias("at"), *[F.any_value(c).alias(c) for c in (
-        "chars", "letters", "index", "probe")]), "distinct-lines")
-    left = distinct.select("line_key", "chars", "letters", F.explode("index").alias("key"))
-    right = distinct.select(F.col("line_key").alias("other_key"), F.col("chars").alias("other_chars"),
-                            F.col("letters").alias("other_letters"), F.explode("probe").alias("key"))
+    return saved(lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("line").alias("line"),
+                                               F.any_value("chars").alias("chars"))
+                 .withColumn("letters", counts), "distinct-lines")
+
+
+def near_earlier_lines(distinct: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(line_key) of the distinct lines of at least ``min_chars`` characters that a near-equal line precedes."""
+    long_lines = distinct.where(F.col("chars") >= min_chars)
+    left = long_lines.select("line_key", "chars", "letters", F.explode(_indexed(max_edits)).alias("key"))
+    right = long_lines.select(F.col("line_key").alias("other_key"), F.col("chars").alias("other_chars"),
+                              F.col("letters").alias("other_letters"), F.explode(_probes(max_edits)).alias("key"))
     apart = F.aggregate(F.zip_with("letters", "other_letters", lambda a, b: F.abs(a - b)), F.lit(0), lambda a, b: a + b)
     gap = F.col("other_chars") - F.col("chars")
     meets = ((left["key"] == right["key"]) & gap.between(0, max_edits) & (apart <= 2 * max_edits)
              & ((gap > 0) | (F.col("line_key") < F.col("other_key"))))
     pairs = saved(left.join(right, meets).select("line_key", "other_key").distinct(), "line-pairs")
     wanted = pairs.select("line_key").union(pairs.select("other_key")).distinct()
-    texts = saved(long_lines.select("line_key", "line", "doc_id", "place").join(wanted, "line_key", "left_semi")
-                  .groupBy("line_key").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("line").alias("line")),
-                  "line-texts")
+    texts = saved(long_lines.select("line_key", "at", "line").join(wanted, "line_key", "left_semi"), "line-texts")
     other = texts.select(F.col("line_key").alias("other_key"), F.col("at").alias("other_at"), F.col("line").alias("other"))
     near = F.levenshtein("line", "other", max_edits) >= 0
     later = F.when(F.col("at") > F.col("other_at"), F.col("line_key")).otherwise(F.col("other_key"))
@@ -92,8 +93,9 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
     stay null.  Null ids come before all others; rows equal in id and text keep the same lines.
     """
     lines = split_lines(docs)
-    first = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    near = near_earlier_lines(lines, max_edits, min_chars).withColumn("near", F.lit(True))
+    distinct = distinct_lines(lines)
+    first = distinct.select("line_key", F.col("at").alias("first"))
+    near = near_earlier_lines(distinct, max_edits, min_chars).withColumn("near", F.lit(True))
     placed = lines.select("row_key", "doc_id", "place", "line_key", (F.trim("line") != "").alias("filled"))
     gone = F.col("filled") & (F.col("near").isNotNull() | (F.struct("doc_id", "place") > F.col("first")))
     marks = (placed.join(first.join(near, "line_key", "left"), "line_key")

@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabml.sources.versioned import current_number, path_exists, read_current, write_version
+
 FEATURES = [f"f_{i}" for i in range(14)]
 KEY = "row_id"
 TIME = "ingested_at"
@@ -22,23 +24,22 @@ TIME = "ingested_at"
 REASONS = ("null_feature", "nonfinite_feature", "null_target", "bad_label")
 
 
-def latest_deliveries(deliveries: DataFrame, key: str = KEY, time: str = TIME):
-    """Return (current, conflicts): one row per key at its latest time, and the tied rows.
+def latest_candidates(deliveries: DataFrame, key: str = KEY, time: str = TIME) -> DataFrame:
+    """The distinct rows at the greatest time of each key, and their number per key as ``_n_top``.
 
-    One shuffle on ``key``: exact repeats are removed, the rows at the
-    greatest time per key are kept, and keys with more than one distinct row
-    there go to ``conflicts``.
+    Rows are dealt by ``key`` first, which serves the removal of repeats and both windows: one shuffle.
     """
-    cols = deliveries.columns
-    distinct = deliveries.dropDuplicates()
     w = Window.partitionBy(key)
-    top = (distinct.withColumn("_top", F.max(time).over(w))
-           .where(F.col(time) == F.col("_top"))
-           .withColumn("_n_top", F.count(F.lit(1)).over(w))
-           .drop("_top"))
-    current = top.where(F.col("_n_top") == 1).select(*cols)
-    conflicts = top.where(F.col("_n_top") > 1).select(*cols)
-    return current, conflicts
+    return (deliveries.repartition(key).dropDuplicates()
+            .withColumn("_top", F.max(time).over(w))
+            .where(F.col(time) == F.col("_top")).drop("_top")
+            .withColumn("_n_top", F.count(F.lit(1)).over(w)))
+
+
+def latest_deliveries(deliveries: DataFrame, key: str = KEY, time: str = TIME):
+    """Return (current, conflicts): one row per key at its latest time, and the rows of keys that tie there."""
+    top = latest_candidates(deliveries, key, time)
+    return top.where(F.col("_n_top") == 1).drop("_n_top"), top.where(F.col("_n_top") > 1).drop("_n_top")
 
 
 def upsert(spark: SparkSession, deliveries: DataFrame, target_path: str,
@@ -51,17 +52,9 @@ def upsert(spark: SparkSession, deliveries: DataFrame, target_path: str,
     next to the old one and then becomes the current table; the function
     returns the readable current rows (conflicts left out).
     """
-    from tabml.sources.versioned import read_current, write_version
-    cols = deliveries.columns
     previous = read_current(spark, target_path)
-    merged_input = deliveries if previous is None else deliveries.unionByName(previous.select(*cols))
-    distinct = merged_input.dropDuplicates()
-    w = Window.partitionBy(key)
-    state = (distinct.withColumn("_top", F.max(time).over(w))
-             .where(F.col(time) == F.col("_top")).drop("_top")
-             .withColumn("_n_top", F.count(F.lit(1)).over(w)))
-    version = write_version(state, target_path)
-    stored = spark.read.parquet(version)
+    merged = deliveries if previous is None else deliveries.unionByName(previous.drop("_n_top"))
+    stored = spark.read.parquet(write_version(latest_candidates(merged, key, time), target_path))
     if quarantine_path is not None:
         stored.where(F.col("_n_top") > 1).drop("_n_top").write.mode("overwrite").parquet(quarantine_path)
     return stored.where(F.col("_n_top") == 1).drop("_n_top")
@@ -108,40 +101,33 @@ def reason_counts(deliveries: DataFrame) -> DataFrame:
     return validate(deliveries).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-BUCKET = "_bucket"
+def _appended_since(target_path: str, number: int) -> str:
+    return f"{target_path.rstrip('/')}/since-{number:06d}"
 
 
-def upsert_buckets(spark: SparkSession, deliveries: DataFrame, target_path: str, key: str = KEY,
-                   time: str = TIME, buckets: int = 64) -> None:
-    """Merge ``deliveries`` into a current table partitioned by a hash bucket of ``key``.
+def append_deliveries(spark: SparkSession, deliveries: DataFrame, target_path: str) -> None:
+    """Add a micro-batch to the table at ``target_path``, at the cost of its own rows.
 
-    Only the buckets the deliveries touch are read (partition pruning) and
-    rewritten (dynamic partition overwrite), so a micro-batch costs in
-    proportion to the keys it carries, not to the whole table.  The merge is
-    the same pure function as :func:`upsert` -- the latest time per key wins,
-    exact repeats count once, conflicting ties stay flagged by ``_n_top`` --
-    so replaying a batch, or a half-finished write, converges to the same table.
+    Rows are only ever appended, beside the newest merged version.  Exact repeats count once when the table is
+    read, so a batch that is written again after a crash, in part or in full, changes nothing.
     """
-    from tabml.session import checkpoint_dir
-    cols = deliveries.columns
-    incoming = deliveries.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    merged_input = incoming
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        previous = spark.read.parquet(target_path).where(F.col(BUCKET).isin(*touched))
-        merged_input = incoming.unionByName(previous.select(*cols, BUCKET))
-    distinct = merged_input.dropDuplicates()
-    w = Window.partitionBy(key)
-    state = (distinct.withColumn("_top", F.max(time).over(w))
-             .where(F.col(time) == F.col("_top")).drop("_top")
-             .withColumn("_n_top", F.count(F.lit(1)).over(w)))
-    # Cut the lineage to the table being rewritten before overwriting its partitions.
-    checkpoint_dir(spark)
-    state = state.checkpoint(eager=True)
-    (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target_path))
+    deliveries.write.mode("append").parquet(_appended_since(target_path, current_number(spark, target_path)))
+
+
+def _stored_deliveries(spark: SparkSession, target_path: str) -> DataFrame:
+    number = current_number(spark, target_path)
+    merged = read_current(spark, target_path)
+    appended = _appended_since(target_path, number)
+    if merged is None:
+        return spark.read.parquet(appended)
+    return merged.unionByName(spark.read.parquet(appended)) if path_exists(spark, appended) else merged
+
+
+def merge_appended(spark: SparkSession, target_path: str, key: str = KEY, time: str = TIME) -> None:
+    """Fold the appended micro-batches into a new version, so that readers have less to merge."""
+    write_version(latest_candidates(_stored_deliveries(spark, target_path), key, time).drop("_n_top"), target_path)
+
+
+def read_latest(spark: SparkSession, target_path: str, key: str = KEY, time: str = TIME) -> DataFrame:
+    """The current rows of a table kept by :func:`append_deliveries`; conflicting ties are left out."""
+    return latest_deliveries(_stored_deliveries(spark, target_path), key, time)[0]

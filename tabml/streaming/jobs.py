@@ -1,8 +1,8 @@
 """Streaming jobs over delivery and scoring folders.
 
 - :func:`stream_upsert_current` keeps a current table, the latest delivery
-  per key winning; each micro-batch rewrites only the key buckets it touches
-  and the merge is idempotent, so a replayed micro-batch changes nothing.
+  per key winning; micro-batches are appended, now and then merged, and a
+  replayed one changes nothing.
 - :func:`stream_linear_scores` scores deliveries with a linear model table
   and upserts the predictions by key.
 - :func:`stream_model_metrics` keeps per-model running sums in checkpointed
@@ -23,18 +23,27 @@ from pyspark.sql import functions as F
 from tabml.operators.linear import finite_all, model_from_table
 from tabml.operators.neighbors import nearest_centre
 from tabml.operators.trees import TreeEnsemble
-from tabml.sources.observations import BUCKET, upsert_buckets
+from tabml.sources.observations import append_deliveries, merge_appended, read_latest
 from tabml.streaming.runner import drain, file_stream
 
 
+MERGE_EVERY = 20
+
+
+def _keep_latest(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, key: str, time: str) -> DataFrame:
+    """Append every micro-batch to ``table``, merge it every MERGE_EVERY batches, and return the current rows."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_deliveries(spark, batch, table)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            merge_appended(spark, table, key, time)
+    drain(stream, checkpoint, add)
+    return read_latest(spark, table, key, time)
+
+
 def stream_upsert_current(spark: SparkSession, source: str, table: str, checkpoint: str,
                           key: str = "row_id", time: str = "ingested_at") -> DataFrame:
     """Merge a delivery stream into the current table at ``table``; return the current rows."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, batch, table, key=key, time=time)
-    drain(file_stream(spark, source), checkpoint, merge)
-    current = spark.read.parquet(table)
-    return current.where(F.col("_n_top") == 1).drop("_n_top", BUCKET)
+    return _keep_latest(spark, file_stream(spark, source), table, checkpoint, key, time)
 
 
 def stream_linear_scores(spark: SparkSession, source: str, model_table: DataFrame, table: str,
@@ -52,12 +61,7 @@ def stream_linear_scores(spark: SparkSession, source: str, model_table: DataFram
         key, time,
         F.when(finite_all(model.features), model.score()).alias("prediction"),
         F.xxhash64(*cols).alias("_delivery"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, batch, table, key=key, time=time)
-    drain(scored, checkpoint, merge)
-    current = spark.read.parquet(table)
-    return current.where(F.col("_n_top") == 1).select(key, time, "prediction")
+    return _keep_latest(spark, scored, table, checkpoint, key, time).select(key, time, "prediction")
 
 
 def stream_model_metrics(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:

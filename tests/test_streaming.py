@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from tabml.sources.observations import append_deliveries, merge_appended, read_latest
+from tabml.sources.versioned import read_current, version_path, write_version
 from tabml.streaming.jobs import stream_model_metrics, stream_upsert_current
 
 
@@ -40,3 +42,34 @@ def test_metrics_stream_counts_each_row_once(spark, tmp_path):
     got = {r["model_id"]: r for r in stream_model_metrics(spark, src, table, ckpt).collect()}
     assert got[1]["n_clf"] == 3 and abs(got[1]["accuracy"] - 1 / 3) < 1e-12
     assert got[2]["n_reg"] == 1 and got[2]["mse"] == 4.0 and got[1]["mse"] is None
+
+
+def test_replayed_and_half_written_batches_lose_nothing(spark, tmp_path):
+    table, t0 = str(tmp_path / "table"), datetime.datetime(2026, 1, 1)
+    batches = [[(1, t0, 1.0), (2, t0, 2.0)], [(2, t0 + datetime.timedelta(days=1), 20.0), (3, t0, 3.0)], [(4, t0, 4.0)]]
+
+    def current():
+        return {r["row_id"]: r["y"] for r in read_latest(spark, table).collect()}
+    append_deliveries(spark, _deliveries(spark, batches[0]), table)
+    merge_appended(spark, table)
+    assert current() == {1: 1.0, 2: 2.0}
+    append_deliveries(spark, _deliveries(spark, batches[1][:1]), table)  # the rest of this batch was not written
+    append_deliveries(spark, _deliveries(spark, batches[1]), table)
+    assert current() == {1: 1.0, 2: 20.0, 3: 3.0}
+    # A merge that stopped before its end leaves a folder without the closing file.
+    _deliveries(spark, batches[2]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        version_path(table, 2))
+    assert current() == {1: 1.0, 2: 20.0, 3: 3.0}
+    merge_appended(spark, table)
+    append_deliveries(spark, _deliveries(spark, batches[2]), table)
+    assert current() == {1: 1.0, 2: 20.0, 3: 3.0, 4: 4.0}
+
+
+def test_unfinished_version_is_not_read(spark, tmp_path):
+    table = str(tmp_path / "versions")
+    assert read_current(spark, table) is None
+    write_version(spark.range(3), table)
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(version_path(table, 2))
+    assert read_current(spark, table).count() == 3
+    write_version(spark.range(5), table)
+    assert read_current(spark, table).count() == 5

@@ -128,3 +128,22 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str], score: str, label: str,
         F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum(term).alias("_num"))
     auc = F.try_divide(F.col("_num"), F.col("n_pos") * F.col("n_neg"))
     return out.withColumn("auc", auc.cast("double")).drop("_num")
+
+
+def _by_metric(scores: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = scores.select(F.col("n").cast("long"), *[F.col(m).cast("double") for m in names])
+    return values.unpivot("n", list(names), "metric", "value").select("metric", "n", "value")
+
+
+def regression_report(df: DataFrame, pred: str, target: str, names: Sequence[str] = REGRESSION_METRICS) -> DataFrame:
+    """(metric, n, value) of the chosen metrics over all rows."""
+    return _by_metric(df.agg(F.count(F.lit(1)).alias("n"), *regression_aggs(pred, target, names)), names)
+
+
+def classification_report(df: DataFrame, prob: str, label: str, inclusive: bool = False) -> DataFrame:
+    """(metric, n, value) for accuracy, precision, recall, f1 and roc_auc over all rows with a 0/1 label."""
+    pred = predicted_class(prob, inclusive=inclusive)
+    counted = df.agg(F.count(F.lit(1)).alias("n"), accuracy_of(pred, label).alias("accuracy"), *confusion_aggs(pred, label))
+    ranked = roc_auc(df, [], prob, label).select((F.col("n_pos") + F.col("n_neg")).alias("n"), F.col("auc").alias("roc_auc"))
+    return (_by_metric(precision_recall_f1(counted), ["accuracy", "precision", "recall", "f1"])
+            .unionByName(_by_metric(ranked, ["roc_auc"])))

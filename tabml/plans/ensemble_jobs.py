@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.metrics import regression_aggs
+from tabml.functions.metrics import classification_report, regression_aggs, regression_report
 from tabml.operators.boosting import GradientBoosting
 from tabml.operators.ensembles import BaggedTrees, RandomForest
 from tabml.operators.linear import LinearRegressionGD, gram_stats
@@ -20,7 +20,8 @@ from tabml.operators.neighbors import knn_join
 from tabml.operators.sampling import bootstrap_weight_array, bootstrap_weights
 from tabml.operators.trees import TreeGrower
 from tabml.plans.common import (BANKNOTE_FEATURES, CLINIC_FEATURES, OBS_FEATURES, banknotes,
-                                classification_observations, clinic, is_validation, regression_observations)
+                                classification_observations, clinic, is_validation, regression_observations,
+                                usable_vectors, vector_cols)
 from tabml.plans.linear_jobs import standardized
 from tabml.plans.tree_jobs import fit_tree
 from tabml.session import output_path
@@ -56,12 +57,16 @@ def forest_regressor_job(spark: SparkSession, base_dir: str, out_dir: str | None
                                           "n_rows", "oob_rows", "oob_mae"))
 
 
+def banknote_forest(rows: DataFrame):
+    forest = RandomForest("entropy", n_estimators=5, max_features=0.5, max_samples=0.5, max_depth=4,
+                          max_leafs=20, bins=16, seed=42)
+    return forest.fit(rows, "row_id", BANKNOTE_FEATURES, "target")
+
+
 def forest_classifier_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """(row_id, p_mean, pred_mean, votes, pred_vote) of a five-tree entropy forest on banknote scans."""
     rows = banknotes(spark, base_dir)
-    forest = RandomForest("entropy", n_estimators=5, max_features=0.5, max_samples=0.5, max_depth=4,
-                          max_leafs=20, bins=16, seed=42)
-    model, weighted = forest.fit(rows, "row_id", BANKNOTE_FEATURES, "target")
+    model, weighted = banknote_forest(rows)
     _write(model.nodes(spark), spark, out_dir, "forest_nodes")
     _write(model.importance(spark), spark, out_dir, "forest_importance")
     oob = weighted.select("target", model.oob_mean().alias("p")).where(F.col("p").isNotNull())
@@ -71,6 +76,20 @@ def forest_classifier_job(spark: SparkSession, base_dir: str, out_dir: str | Non
                        model.votes().cast("int").alias("votes"), model.vote_class().alias("pred_vote"))
 
 
+def forest_oob_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(task, metric, n, value): out-of-bag scores of the clinic and banknote forests under every metric.
+
+    Rows that every tree drew have no out-of-bag prediction and are left out.
+    """
+    reports = []
+    for task, (model, weighted) in (("reg", clinic_forest(clinic(spark, base_dir))),
+                                    ("clf", banknote_forest(banknotes(spark, base_dir)))):
+        scored = weighted.select("target", model.oob_mean().alias("p")).where(F.col("p").isNotNull())
+        report = regression_report if task == "reg" else classification_report
+        reports.append(report(scored, "p", "target").select(F.lit(task).alias("task"), "metric", "n", "value"))
+    return reports[0].unionByName(reports[1])
+
+
 def forest_importance_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """(feature, importance, rank) of a ten-tree regression forest on current observations."""
     rows = regression_observations(spark, base_dir)
@@ -141,6 +160,59 @@ def bagging_classifier_job(spark: SparkSession, base_dir: str, members: int = 10
                                               model.votes().cast("int").alias("votes"))
 
 
+def bagging_tree_regressor_job(spark: SparkSession, base_dir: str, members: int = 10, metric: str = "r2",
+                               out_dir: str | None = None) -> DataFrame:
+    """(row_id, prediction, lowest, highest): ten bootstrap regression trees on held-out clinic records.
+
+    Also writes the members' node tables and the out-of-bag score under ``metric``.
+    """
+    rows = clinic(spark, base_dir)
+    train = rows.where(~is_validation())
+    draws = bootstrap_weights(spark, train.select("row_id"), "row_id", list(range(members)), 0.5, 42,
+                              purpose="bagging_rows")
+    weighted = bootstrap_weight_array(train, draws, "row_id", list(range(members)))
+    model = BaggedTrees("variance", max_depth=5, max_leafs=20, bins=None).fit(
+        weighted, list(range(members)), CLINIC_FEATURES, "target", train.count())
+    _write(model.nodes(spark), spark, out_dir, "bagging_nodes")
+    oob = weighted.select("target", model.oob_mean().alias("p")).where(F.col("p").isNotNull())
+    _write(regression_report(oob, "p", "target", [metric]), spark, out_dir, "bagging_oob_score")
+    lowest, highest = F.array_min(F.array(*model.member_values())), F.array_max(F.array(*model.member_values()))
+    # The bounds keep the rounding of the mean from leaving the range of equal predictions.
+    return (rows.where(is_validation())
+            .select("row_id", model.mean().alias("mean"), lowest.alias("lowest"), highest.alias("highest"))
+            .select("row_id", F.greatest("lowest", F.least("highest", "mean")).alias("prediction"), "lowest", "highest"))
+
+
+def knn_bagged_classifier(spark: SparkSession, base_dir: str, members: int = 10, k: int = 3,
+                          out_dir: str | None = None) -> DataFrame:
+    """(row_id, p_mean, prediction, votes): ten bootstrap 3-NN classifiers of held-out vectors.
+
+    Training rows are classified in the same join by the members that did not draw them; their accuracy is written.
+    """
+    rows = usable_vectors(spark, base_dir, need_label=True)
+    train = rows.where(~is_validation())
+    every = F.array(*[F.lit(m) for m in range(members)])
+    draws = bootstrap_weights(spark, train.select("row_id"), "row_id", list(range(members)), 1.0, 42,
+                              purpose="bagging_rows")
+    drawn_by = draws.groupBy("row_id").agg(F.collect_set("member").alias("drawn_by"))
+    queries = (rows.join(drawn_by, "row_id", "left")
+               .withColumn("member", F.explode(F.when(F.col("drawn_by").isNull(), every)
+                                               .otherwise(F.array_except(every, "drawn_by")))))
+    near = knn_join(queries, train.join(draws, "row_id").withColumnRenamed("row_id", "train_id"), "row_id", "train_id",
+                    vector_cols(), k, group_cols=["member"], train_cols=["label"], weight_col="weight")
+    ones = near.groupBy("row_id", "member").agg(F.sum("label").alias("ones"), F.count(F.lit(1)).alias("n"))
+    p_mean = F.sum("ones") / F.sum("n")
+    path = output_path(spark, out_dir, "bagged_neighbours")
+    ones.groupBy("row_id").agg(p_mean.alias("p_mean"), (p_mean > 0.5).cast("int").alias("prediction"),
+                               F.count_if(2 * F.col("ones") > F.col("n")).cast("int").alias("votes")
+                               ).write.mode("overwrite").parquet(path)
+    scored = spark.read.parquet(path)
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    _write(scored.join(train.select("row_id", "label"), "row_id").agg(F.avg(right).alias("oob_accuracy")), spark, out_dir,
+           "bagging_oob_accuracy")
+    return scored.where(is_validation())
+
+
 def bagging_knn_regressor(spark: SparkSession, base_dir: str, members: int = 10, k: int = 3) -> DataFrame:
     """(row_id, prediction): mean over ten bootstrap 3-NN regressors of held-out clinic targets."""
     rows = clinic(spark, base_dir)

@@ -12,11 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.metrics import regression_aggs
+from tabml.functions.metrics import classification_report, regression_aggs, regression_report
 from tabml.operators.linear import (INTERCEPT, LinearModel, LinearRegressionGD, LogisticRegressionGD,
-                                    coefficients_by_group, gram_stats, least_squares_steps)
+                                    coefficients_by_group, finite_all, gram_stats, least_squares_steps)
 from tabml.operators.svm import LinearSVM
-from tabml.plans.common import (OBS_FEATURES, classification_observations, is_validation,
+from tabml.plans.common import (OBS_FEATURES, classification_observations, current_observations, is_validation,
                                 regression_observations)
 from tabml.session import output_path
 
@@ -95,14 +95,30 @@ def logreg_loss_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.loss_history(spark)
 
 
-def svm_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Soft-margin SVM on the observation label: weights and bias.
+def clipped(rows: DataFrame) -> DataFrame:
+    """Features limited to [-10, 10]: they are near unit scale but for rare sentinel values."""
+    return rows.withColumns({f: F.greatest(F.lit(-10.0), F.least(F.lit(10.0), F.col(f))) for f in OBS_FEATURES})
 
-    Features are near unit scale but for rare sentinel values, which are clipped to [-10, 10].
-    """
+
+def linear_training_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(model, metric, n, value): training scores of linear and logistic regression under every metric."""
+    path = output_path(spark, None, "training_rows")
+    clipped(_train_rows(current_observations(spark, base_dir).where(finite_all(OBS_FEATURES)))).select(
+        "row_id", *OBS_FEATURES, "y", "label").write.parquet(path)
+    rows = spark.read.parquet(path)
+    with_y, with_label = rows.where(finite_all(["y"])), rows.where(F.col("label").isin(0, 1))
+    linear = LinearRegressionGD(100, 0.1, check_finite=False).fit(with_y, OBS_FEATURES, "y")
+    logistic = LogisticRegressionGD(n_iter=10, learning_rate=0.1).fit(with_label, OBS_FEATURES, "label")
+    scores = regression_report(with_y.select("y", linear.score().alias("p")), "p", "y")
+    classes = classification_report(with_label.select("label", logistic.probability().alias("p")), "p", "label", inclusive=True)
+    return (scores.select(F.lit("linear").alias("model"), "metric", "n", "value")
+            .unionByName(classes.select(F.lit("logistic").alias("model"), "metric", "n", "value")))
+
+
+def svm_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Soft-margin SVM on the observation label, features clipped: weights and bias."""
     rows = _train_rows(classification_observations(spark, base_dir))
-    clipped = rows.withColumns({f: F.greatest(F.lit(-10.0), F.least(F.lit(10.0), F.col(f))) for f in OBS_FEATURES})
-    model = LinearSVM().fit(clipped, OBS_FEATURES, "label")
+    model = LinearSVM().fit(clipped(rows), OBS_FEATURES, "label")
     return model.coefficients(spark)
 
 

@@ -29,14 +29,12 @@ def utc_day(col: str):
 
 
 def write_by_day(predictions: DataFrame, path: str) -> None:
-    """Write predictions partitioned by day, replacing only the days written."""
-    spark = predictions.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        predictions.write.mode("overwrite").partitionBy("day").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Write predictions partitioned by day, replacing only the days written.
+
+    Rows are gathered by day first, large days in several parts, so that a day has few files.
+    """
+    (predictions.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
 
 
 def batch_score(current: DataFrame, model_table: DataFrame, out_path: str | None = None) -> DataFrame:

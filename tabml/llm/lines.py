@@ -18,7 +18,7 @@ from tabml.session import read_table
 
 MAX_EDITS = 2
 MIN_CHARS = 40
-COUNTED = "etaoinshrdlucmpg"
+COUNTED = "etaoinshrdlucmpgfwybv"
 
 
 def _row_key() -> Column:
@@ -35,9 +35,13 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 
 def _segment_key(line: Column, length: Column, segment: int, start: Column, n: int) -> Column:
-    """What an indexed line of ``length`` and a probing line share: the text of one segment."""
+    """What an indexed line of ``length`` and a probing line share: the number and the text of one segment.
+
+    The segment's size follows from the length, so lines that meet have nearly the same length, and a probing line
+    needs one key for all the lengths that cut a segment alike.
+    """
     size = F.floor(length * (segment + 1) / n) - F.floor(length * segment / n)
-    return F.xxhash64(length, F.lit(segment), line.substr((start + 1).cast("int"), size.cast("int")))
+    return F.xxhash64(F.lit(segment), line.substr((start + 1).cast("int"), size.cast("int")))
 
 
 def _indexed(max_edits: int) -> Column:
@@ -57,26 +61,42 @@ def _probes(max_edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+def letter_bits(line: Column) -> Column:
+    """How often each letter of COUNTED occurs, as Gray codes side by side in 64 bits.
+
+    One letter more or less changes one bit, so an edit changes at most two.
+    """
+    width, packed = 64 // len(COUNTED), F.lit(0).cast("long")
+    for i, letter in enumerate(COUNTED):
+        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))).bitwiseAND((1 << width) - 1)
+        gray = count.bitwiseXOR(F.shiftright(count, 1)).cast("long")
+        packed = packed.bitwiseOR(F.shiftleft(gray, width * i))
+    return packed
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """(line_key, at, line, chars, letters) of every distinct line: its first place, text, length and letter counts."""
-    counts = F.array(*[F.least(F.lit(127), F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c)))).cast("byte")
-                       for c in COUNTED])
+    """(line_key, at, line, chars, letters) of every distinct line: its first place, text, length and letter bits."""
     return saved(lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("line").alias("line"),
                                                F.any_value("chars").alias("chars"))
-                 .withColumn("letters", counts), "distinct-lines")
+                 .withColumn("letters", letter_bits(F.col("line"))), "distinct-lines")
 
 
-def near_earlier_lines(distinct: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(line_key) of the distinct lines of at least ``min_chars`` characters that a near-equal line precedes."""
-    long_lines = distinct.where(F.col("chars") >= min_chars)
+def candidate_pairs(long_lines: DataFrame, max_edits: int) -> DataFrame:
+    """(line_key, other_key) of lines that share a segment and whose lengths and letters allow ``max_edits``."""
     left = long_lines.select("line_key", "chars", "letters", F.explode(_indexed(max_edits)).alias("key"))
     right = long_lines.select(F.col("line_key").alias("other_key"), F.col("chars").alias("other_chars"),
                               F.col("letters").alias("other_letters"), F.explode(_probes(max_edits)).alias("key"))
-    apart = F.aggregate(F.zip_with("letters", "other_letters", lambda a, b: F.abs(a - b)), F.lit(0), lambda a, b: a + b)
     gap = F.col("other_chars") - F.col("chars")
-    meets = ((left["key"] == right["key"]) & gap.between(0, max_edits) & (apart <= 2 * max_edits)
+    meets = ((left["key"] == right["key"]) & gap.between(0, max_edits)
+             & (F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * max_edits)
              & ((gap > 0) | (F.col("line_key") < F.col("other_key"))))
-    pairs = saved(left.join(right, meets).select("line_key", "other_key").distinct(), "line-pairs")
+    return left.join(right, meets).select("line_key", "other_key")
+
+
+def near_earlier_lines(distinct: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """(line_key) of the distinct lines of at least ``min_chars`` characters that a near-equal line precedes."""
+    long_lines = distinct.where(F.col("chars") >= min_chars)
+    pairs = saved(candidate_pairs(long_lines, max_edits).distinct(), "line-pairs")
     wanted = pairs.select("line_key").union(pairs.select("other_key")).distinct()
     texts = saved(long_lines.select("line_key", "at", "line").join(wanted, "line_key", "left_semi"), "line-texts")
     other = texts.select(F.col("line_key").alias("other_key"), F.col("at").alias("other_at"), F.col("line").alias("other"))

@@ -125,6 +125,30 @@ def test_lines_within_two_edits_of_an_earlier_one_go(spark):
     assert (got["n_lines"], got["n_removed"]) == (9, 3)
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_near_lines_equal_brute_force(spark):
+    rng, made = np.random.default_rng(3), []
+    for length in (40, 41, 47, 60):
+        base = "".join(rng.choice(list("abcdé z"), length)).replace(" ", "_")
+        for n in (0, 1, 1, 2, 2, 2, 2, 3, 3):
+            line = list(base)
+            for at in rng.integers(0, length - 4, n):
+                line[at:at + rng.integers(0, 2)] = rng.choice(list("xyé"), rng.integers(0, 2))
+            made.append("".join(line))
+    made = [line for line in dict.fromkeys(made) if len(line) >= 40]
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    got = {r["doc_id"] for r in lines.deduplicate_lines(rows).where("n_removed = 1").collect()}
+    assert got == {i for i, a in enumerate(made) if any(edits(a, b) <= 2 for b in made[:i])}
+
+
 def test_packed_ranks_round_trip():
     for ranks in ([], [0], [255, 256, 65535, 65536, (1 << 24) - 1, 1 << 24, (1 << 32) - 1]):
         ranks = np.array(ranks, "<u4")

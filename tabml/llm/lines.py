@@ -18,7 +18,7 @@ from tabml.session import read_table
 
 MAX_EDITS = 2
 MIN_CHARS = 40
-COUNTED = "etaoinshrdlucmpgfwybv"
+COUNTED = "etaoinshrdlucm"
 
 
 def _row_key() -> Column:
@@ -61,31 +61,34 @@ def _probes(max_edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def letter_bits(line: Column) -> Column:
-    """How often each letter of COUNTED occurs, as Gray codes side by side in 64 bits.
-
-    One letter more or less changes one bit, so an edit changes at most two.
-    """
-    width, packed = 64 // len(COUNTED), F.lit(0).cast("long")
+def letter_counts(line: Column) -> Column:
+    """How often each letter of COUNTED occurs, modulo 8, side by side in three bits each."""
+    packed = F.lit(0).cast("long")
     for i, letter in enumerate(COUNTED):
-        count = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))).bitwiseAND((1 << width) - 1)
-        gray = count.bitwiseXOR(F.shiftright(count, 1)).cast("long")
-        packed = packed.bitwiseOR(F.shiftleft(gray, width * i))
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))
+        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(7).cast("long"), 3 * i))
     return packed
 
 
+def gray_codes(counts: Column) -> Column:
+    """The counts as Gray codes: one letter more or less changes one bit, so an edit changes at most two."""
+    low_bits = sum(3 << 3 * i for i in range(len(COUNTED)))
+    return counts.bitwiseXOR(F.shiftright(counts, 1).bitwiseAND(low_bits))
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """(line_key, at, line, chars, letters) of every distinct line: its first place, text, length and letter bits."""
+    """(line_key, at, line, chars, letters) of every distinct line: its first place, text, length and letter counts."""
     return saved(lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.any_value("line").alias("line"),
                                                F.any_value("chars").alias("chars"))
-                 .withColumn("letters", letter_bits(F.col("line"))), "distinct-lines")
+                 .withColumn("letters", letter_counts(F.col("line"))), "distinct-lines")
 
 
 def candidate_pairs(long_lines: DataFrame, max_edits: int) -> DataFrame:
     """(line_key, other_key) of lines that share a segment and whose lengths and letters allow ``max_edits``."""
-    left = long_lines.select("line_key", "chars", "letters", F.explode(_indexed(max_edits)).alias("key"))
+    letters = gray_codes(F.col("letters"))
+    left = long_lines.select("line_key", "chars", letters.alias("letters"), F.explode(_indexed(max_edits)).alias("key"))
     right = long_lines.select(F.col("line_key").alias("other_key"), F.col("chars").alias("other_chars"),
-                              F.col("letters").alias("other_letters"), F.explode(_probes(max_edits)).alias("key"))
+                              letters.alias("other_letters"), F.explode(_probes(max_edits)).alias("key"))
     gap = F.col("other_chars") - F.col("chars")
     meets = ((left["key"] == right["key"]) & gap.between(0, max_edits)
              & (F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * max_edits)

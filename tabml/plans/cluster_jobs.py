@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.kmeans import KMeans
+from tabml.operators.linear import finite_all
 from tabml.operators.pca import PCA
 from tabml.plans.common import usable_vectors, vector_cols
 from tabml.plans.neighbor_jobs import COORDS, points
-from tabml.session import output_path
+from tabml.session import output_path, read_table
 
 
 def kmeans_job(spark: SparkSession, base_dir: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
@@ -59,3 +60,30 @@ def pca_then_kmeans(spark: SparkSession, base_dir: str, k: int = 10, out_dir: st
     labelled = km.assign(projected.withColumn("_group", F.lit(0)), k)
     return labelled.select("row_id", *pcs, "cluster")
 
+
+def customer_segments(spark: SparkSession, base_dir: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
+    """(custkey, recency_days, n_orders, spend, segment): customers grouped by how recently, often and much they ordered.
+
+    The three measures are standardised over all customers.  Orders without a customer, a date or a finite price do not
+    count.  Also writes the size and mean measures of each segment.
+    """
+    measures = ["recency_days", "n_orders", "spend"]
+    orders = (read_table(spark, base_dir, "orders").where(finite_all(["o_totalprice"]))
+              .where("o_custkey is not null and o_orderdate is not null"))
+    customers = orders.groupBy(F.col("o_custkey").alias("custkey")).agg(
+        F.max(F.to_date("o_orderdate")).alias("last"), F.count("*").alias("n_orders"), F.sum("o_totalprice").alias("spend"))
+    latest = orders.agg(F.max(F.to_date("o_orderdate"))).first()[0]
+    path = output_path(spark, None, "customers")
+    customers.select("custkey", F.datediff(F.lit(latest).cast("date"), "last").alias("recency_days"), "n_orders", "spend").write.parquet(path)
+    customers = spark.read.parquet(path)
+    over_all = customers.agg(*[f(m).alias(f"{name}_{m}") for m in measures
+                               for name, f in (("mean", F.avg), ("dev", F.stddev_pop), ("low", F.min), ("high", F.max))]).first()
+    scaled = customers.withColumns({
+        f"scaled_{m}": F.lit(0.0) if over_all[f"low_{m}"] == over_all[f"high_{m}"]
+        else (F.col(m) - over_all[f"mean_{m}"]) / over_all[f"dev_{m}"] for m in measures})
+    model = KMeans(k, max_iter=10, n_init=3, seed=42).fit(scaled, [f"scaled_{m}" for m in measures])
+    found = (model.assign(scaled.withColumn("_group", F.lit(0)), k)
+             .select("custkey", *measures, F.col("cluster").alias("segment")))
+    (found.groupBy("segment").agg(F.count("*").alias("customers"), *[F.avg(m).alias(m) for m in measures])
+     .write.parquet(output_path(spark, out_dir, "segment_profiles")))
+    return found

@@ -283,6 +283,33 @@ class LogisticRegressionGD:
         finally:
             proj.unpersist()
 
+    def fit_groups(self, df: DataFrame, features: Sequence[str], label: str, group_col: str,
+                   weight: str) -> dict[int, LinearModel]:
+        """One full-batch model per value of the int ``group_col``; a row counts ``weight`` times.
+
+        All models share one aggregate per step, which returns a gradient per group.
+        """
+        if self.sgd_sample is not None or self.loss_every is not None:
+            raise ValueError("grouped models take full-batch steps without a loss history")
+        x = [F.lit(1.0)] + [F.col(f) for f in features]
+        rows = df.select(group_col, F.col(weight).cast("double").alias("_n"), F.col(label).cast("double").alias("_y"),
+                         *[F.col(f).cast("double").alias(f) for f in features]).persist()
+        try:
+            weights = {r[0]: np.ones(len(x)) for r in rows.select(group_col).distinct().collect()}
+            for step in range(1, self.n_iter + 1) if weights else ():
+                table = F.create_map(*[F.lit(v) for g, w in weights.items() for v in (g, w.tolist())])
+                z = sum((F.col("_w")[i] * c for i, c in enumerate(x)), F.lit(0.0))
+                pulled = (rows.withColumn("_w", table[F.col(group_col)])
+                          .withColumn("_r", F.col("_n") * (sigmoid(z) - F.col("_y"))))
+                for r in pulled.groupBy(group_col).agg(F.sum("_n"), *[F.sum(F.col("_r") * c) for c in x]).collect():
+                    w = weights[r[0]]
+                    grad = np.array(r[2:], dtype=float) / r[1] + self.l1 * np.sign(w) + 2.0 * self.l2 * w
+                    weights[r[0]] = w - rate_at(self.learning_rate, step) * grad
+                    _check_finite(weights[r[0]], step)
+            return {g: LinearModel([INTERCEPT, *features], w, "logistic") for g, w in weights.items()}
+        finally:
+            rows.unpersist()
+
 
 def finite_all(cols: Sequence[str]) -> Column:
     """True when every column is non-null and finite."""

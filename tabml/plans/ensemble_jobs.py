@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tabml.functions.metrics import classification_report, regression_aggs, regression_report
 from tabml.operators.boosting import GradientBoosting
 from tabml.operators.ensembles import BaggedTrees, RandomForest
-from tabml.operators.linear import LinearRegressionGD, gram_stats
+from tabml.operators.linear import LinearRegressionGD, LogisticRegressionGD, gram_stats
 from tabml.operators.neighbors import knn_join
 from tabml.operators.sampling import bootstrap_weight_array, bootstrap_weights
 from tabml.operators.trees import TreeGrower
 from tabml.plans.common import (BANKNOTE_FEATURES, CLINIC_FEATURES, OBS_FEATURES, banknotes,
                                 classification_observations, clinic, is_validation, regression_observations,
                                 usable_vectors, vector_cols)
-from tabml.plans.linear_jobs import standardized
+from tabml.plans.linear_jobs import clipped, standardized
 from tabml.plans.tree_jobs import fit_tree
 from tabml.session import output_path
 
@@ -228,6 +228,34 @@ def bagging_knn_regressor(spark: SparkSession, base_dir: str, members: int = 10,
     return per_member.groupBy("row_id").agg(F.avg("p").alias("prediction"))
 
 
+def bagging_logistic_job(spark: SparkSession, base_dir: str, members: int = 10, metric: str = "accuracy",
+                         out_dir: str | None = None) -> DataFrame:
+    """(row_id, p_mean, prediction, votes): bagged logistic regressions of the label on held-out observations.
+
+    Features are clipped.  Also writes the coefficients of every member and the out-of-bag score under ``metric``.
+    """
+    path = output_path(spark, None, "bagging_rows")
+    clipped(classification_observations(spark, base_dir)).select("row_id", *OBS_FEATURES, "label").write.parquet(path)
+    rows = spark.read.parquet(path)
+    train = rows.where(~is_validation())
+    draws = bootstrap_weights(spark, train.select("row_id"), "row_id", list(range(members)), 1.0, 42,
+                              purpose="bagging_rows")
+    models = LogisticRegressionGD(n_iter=10, learning_rate=0.1).fit_groups(
+        train.join(draws, "row_id"), OBS_FEATURES, "label", "member", "weight")
+    chances = F.array(*[models[m].probability() for m in range(members)])
+    _write(spark.createDataFrame([(m, t, float(w)) for m in range(members) for t, w in zip(models[m].terms, models[m].weights)],
+                                 "member int, term string, weight double"), spark, out_dir, "bagging_coefficients")
+    total = lambda of: F.aggregate(of, F.lit(0.0), lambda a, b: a + b)
+    missed = F.filter("p", lambda _, i: F.col("_wv")[i] == 0)
+    oob = (bootstrap_weight_array(train, draws, "row_id", list(range(members))).withColumn("p", chances)
+           .select("label", F.try_divide(total(missed), F.size(missed)).alias("p")).where("p is not null"))
+    _write(classification_report(oob, "p", "label").where(F.col("metric") == metric), spark, out_dir, "bagging_oob_score")
+    return (rows.where(is_validation()).select("row_id", chances.alias("p"))
+            .select("row_id", (total(F.col("p")) / members).alias("p_mean"),
+                    F.size(F.filter("p", lambda p: p > 0.5)).alias("votes"))
+            .select("row_id", "p_mean", (F.col("p_mean") > 0.5).cast("int").alias("prediction"), "votes"))
+
+
 # ----------------------------------------------------------------- boosting
 
 def _state(spark: SparkSession, out_dir: str | None, name: str) -> str:

@@ -7,8 +7,11 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from tabml.operators.linear import LogisticRegressionGD
 from tabml.plans import ensemble_jobs, linear_jobs, neighbor_jobs
-from tabml.plans.common import CLINIC_FEATURES, OBS_FEATURES, clinic, current_observations, is_validation, usable_vectors
+from tabml.plans.common import (CLINIC_FEATURES, OBS_FEATURES, classification_observations, clinic, current_observations,
+                                is_validation, usable_vectors)
+from tabml.plans.linear_jobs import clipped
 
 
 def test_training_scores_equal_numpy(spark, tiny):
@@ -75,3 +78,25 @@ def test_gaps_are_filled_from_the_nearest_complete_records(spark, small):
         want = row.where(~gaps, donors.loc[near].mean())
         assert got.loc[row_id, "n_filled"] == gaps.sum()
         assert np.allclose(got.loc[row_id, CLINIC_FEATURES].astype(float), want)
+
+
+def test_bagged_logistic_regressions_stay_near_one_model_of_all_rows(spark, small, tmp_path):
+    got = {r["row_id"]: r for r in ensemble_jobs.bagging_logistic_job(spark, small, out_dir=str(tmp_path)).collect()}
+    rows = clipped(classification_observations(spark, small))
+    train = rows.where("row_id % 5 <> 0")
+    one = LogisticRegressionGD(n_iter=10, learning_rate=0.1).fit(train, OBS_FEATURES, "label")
+    want = {r["row_id"]: r["p"] for r in rows.where("row_id % 5 = 0").select("row_id", one.probability().alias("p")).collect()}
+    assert got.keys() == want.keys()
+    assert max(abs(got[i]["p_mean"] - p) for i, p in want.items()) <= 3 / train.count() ** 0.5
+    assert all(r["prediction"] == (r["p_mean"] > 0.5) and 0 <= r["votes"] <= 10 for r in got.values())
+    score = spark.read.parquet(str(tmp_path / "bagging_oob_score")).first()
+    assert score["metric"] == "accuracy" and 0.98 * train.count() < score["n"] <= train.count()
+
+
+def test_grouped_logistic_models_count_weights_as_repeats(spark, small):
+    rows = clipped(classification_observations(spark, small)).withColumn("half", (F.col("row_id") % 2).cast("int"))
+    trainer, times = LogisticRegressionGD(n_iter=5, learning_rate=0.1, penalty="l2", l2_coef=0.1), F.col("row_id") % 3 + 1
+    grouped = trainer.fit_groups(rows.withColumn("n", times), OBS_FEATURES, "label", "half", "n")
+    for half, model in grouped.items():
+        repeated = rows.where(F.col("half") == half).withColumn("i", F.explode(F.sequence(F.lit(1), times)))
+        assert np.allclose(model.weights, trainer.fit(repeated, OBS_FEATURES, "label").weights)

@@ -70,14 +70,14 @@ def _to_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def spanning_links(fps: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links (at most one fewer than fingerprints) that connect whatever ``max_bits`` connects."""
-    links, rest = [], fps
+    links, rest = [], fps.view(np.uint64)  # bits of a negative number are counted on its absolute value
     while len(rest) > 1:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             fp = reached.pop()
             near = np.bitwise_count(rest ^ fp) <= max_bits
             if near.any():
-                links += [(int(fp), int(other)) for other in rest[near]]
+                links += [(int(fp.view(np.int64)), other) for other in rest[near].view(np.int64).tolist()]
                 reached.extend(rest[near])
                 rest = rest[~near]
     return links

@@ -109,6 +109,12 @@ def test_repeated_bytes_equal_brute_force(docs):
         assert got[i]["kept_sha256"] == hashlib.sha256(np.frombuffer(raw, np.uint8)[~gone].tobytes()).hexdigest()
 
 
+def given_fingerprints(batches, words):
+    """Reads the fingerprint from the text instead of computing it."""
+    for batch in batches:
+        yield batch[["doc_id", "body_hash"]].assign(fp=batch["text"].astype("int64"))
+
+
 def test_anchors_bring_all_links_together():
     rng = np.random.default_rng(1)
     values = rng.integers(0, 1 << 31, 200)
@@ -117,6 +123,21 @@ def test_anchors_bring_all_links_together():
         assert set(a) & set(b)
 
 
+def test_components_equal_brute_force(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    fps = rng.integers(-1 << 63, 1 << 63, 80).tolist()
+    for i, fp in enumerate(fps[:]):  # one to four flipped bits, in every other pair with bit 63
+        bits = rng.choice(63, 1 + i % 4, replace=False).tolist()
+        flips = sum(1 << b for b in ([63, *bits[1:]] if i % 8 < 4 else bits))
+        fps.append(int(np.uint64(fp % (1 << 64) ^ flips).view(np.int64)))
+    monkeypatch.setattr(simhash, "_fingerprints", given_fingerprints)
+    rows = spark.createDataFrame([(i, str(fp)) for i, fp in enumerate(fps)], "doc_id long, text string")
+    got, least = by_id(simhash.near_duplicates(rows)), list(range(len(fps)))
+    for _ in range(8):
+        least = [min(least[j] for j, b in enumerate(fps) if ((a ^ b) & (1 << 64) - 1).bit_count() <= 3) for a in fps]
+    assert [got[i]["component_id"] for i in range(len(fps))] == least
+
+
 def test_lines_within_two_edits_of_an_earlier_one_go(spark):
     base = "a line that is long enough to be compared by edits"
     text = "\n".join([base, base.replace("long", "lng"), "x" + base[:-1], base[5:], "", "short", "shirt", "short", ""])

@@ -31,7 +31,7 @@ from tabml.session import read_table
 
 LENGTH = 100
 OPENING = 24
-_STRETCH = "opening long, content long, doc_id long, start long, strings long"
+_STRETCH = "opening long, content long, row long, start long, strings long"
 
 
 def stretches(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,13 +58,13 @@ def _cut(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]
     digest = xxhash.xxh3_64_intdigest
     for batch in batches:
         parts = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for row, text in zip(batch["row"], batch["text"]):
             raw = text.encode("utf-8", "replace")
             opening, first, strings = stretches(raw, length)
             ends = (first + strings + length - 1).tolist()
             content = np.fromiter((digest(raw[a:b]) for a, b in zip(first.tolist(), ends)), np.uint64, len(first))
-            parts.append((opening, content.view(np.int64), np.full(len(first), doc_id, np.int64), first, strings))
-        yield pd.DataFrame(dict(zip(("opening", "content", "doc_id", "start", "strings"), map(np.concatenate, zip(*parts)))))
+            parts.append((opening, content.view(np.int64), np.full(len(first), row, np.int64), first, strings))
+        yield pd.DataFrame(dict(zip(("opening", "content", "row", "start", "strings"), map(np.concatenate, zip(*parts)))))
 
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,11 +93,11 @@ def _compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
         found = []
         for a, b in runs(rows["opening"].to_numpy()):
             some = rows.iloc[a:b]
-            suffixes = sorted((bytes(piece[i:i + length]), doc_id, start + i)
-                              for piece, doc_id, start in zip(some["piece"], some["doc_id"], some["start"])
+            suffixes = sorted((bytes(piece[i:i + length]), row, start + i)
+                              for piece, row, start in zip(some["piece"], some["row"], some["start"])
                               for i in range(len(piece) - length + 1))
-            found += [(d, s, 1) for (x, *_), (y, d, s) in zip(suffixes, suffixes[1:]) if x == y]
-        return pd.DataFrame(found, columns=["doc_id", "start", "strings"], dtype=np.int64)
+            found += [(r, s, 1) for (x, *_), (y, r, s) in zip(suffixes, suffixes[1:]) if x == y]
+        return pd.DataFrame(found, columns=["row", "start", "strings"], dtype=np.int64)
 
     carried = None
     for batch in batches:
@@ -127,29 +127,44 @@ def _remove(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFra
         yield rows.assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", *rows.columns]]
 
 
+def in_order(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, text, copies) of the distinct rows; ``row`` is unique and ascends with the order of the corpus.
+
+    Unique ids serve as they are.  Otherwise rows are numbered by id, nulls last, then by the text's hash.
+    """
+    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    if plain.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return plain.select(F.col("doc_id").alias("row"), "doc_id", "text", F.lit(1).cast("long").alias("copies"))
+    distinct = plain.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    ordered = distinct.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "text")
+    return saved(ordered.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "copies"), "ordered-rows")
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept (the bytes that stay).
 
-    Earlier means a smaller doc_id, or an earlier start in the same document.  Null texts are empty; documents
-    shorter than ``length`` bytes stay whole.  Ids should be unique: rows with a null or repeated id stay whole
-    and no other document is compared with them.
+    Earlier means a smaller doc_id, or an earlier start in the same document.  Null ids come last; rows with one id
+    follow the hashes of their texts, and of rows equal in both one comes first.  Null texts are empty; documents
+    shorter than ``length`` bytes stay whole.
     """
-    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    repeated = saved(plain.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "unclear-ids")
-    unclear = repeated.count() > 0
-    clear = plain.join(repeated, "doc_id", "left_anti").where("doc_id is not null") if unclear else plain
-    cut = clear.mapInPandas(partial(_cut, length=length), _STRETCH)
-    settled = saved(cut.repartitionByRange("opening").sortWithinPartitions("opening", "content", "doc_id", "start")
+    ordered = in_order(docs)
+    cut = ordered.mapInPandas(partial(_cut, length=length), _STRETCH)
+    settled = saved(cut.repartitionByRange("opening").sortWithinPartitions("opening", "content", "row", "start")
                     .mapInPandas(_settle, f"{_STRETCH}, repeat boolean"), "settled-stretches")
-    edges = settled.where("not repeat").select("doc_id", "opening", "start", "strings")
+    edges = settled.where("not repeat").select("row", "opening", "start", "strings")
     piece = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"),
                         (F.col("strings") + length - 1).cast("int"))
-    partly = (clear.join(edges, "doc_id").select("opening", "doc_id", "start", piece.alias("piece"))
+    partly = (ordered.join(edges, "row").select("opening", "row", "start", piece.alias("piece"))
               .repartition("opening").sortWithinPartitions("opening")
-              .mapInPandas(partial(_compare, length=length), "doc_id long, start long, strings long"))
-    found = (settled.where("repeat").select("doc_id", "start", "strings").unionByName(partly)
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("found")))  # within one document
-    return plain.join(found, "doc_id", "left").mapInPandas(
+              .mapInPandas(partial(_compare, length=length), "row long, start long, strings long"))
+    found = (settled.where("repeat").select("row", "start", "strings").unionByName(partly)
+             .groupBy("row").agg(F.collect_list(F.struct("start", "strings")).alias("found")))  # within one document
+    strings = F.octet_length("text") - (length - 1)
+    whole = F.when(strings > 0, F.array(F.struct(F.lit(0).cast("long").alias("start"), strings.cast("long").alias("strings"))))
+    first = ordered.join(found, "row", "left").select("doc_id", "text", "found")
+    again = (ordered.where("copies > 1").withColumn("copy", F.explode(F.sequence(F.lit(2).cast("long"), "copies")))
+             .select("doc_id", "text", whole.alias("found")))  # all of a further copy stands in the first
+    return first.unionByName(again).mapInPandas(
         partial(_remove, length=length),
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 

@@ -96,17 +96,32 @@ def test_likeness_is_near_the_shared_shingles():
     assert abs(fingerprints.likeness(fingerprints.minhash(a), fingerprints.minhash(b)) - len(x & y) / len(x | y)) < 0.12
 
 
-def test_repeated_bytes_equal_brute_force(docs):
-    got, seen = by_id(repeats.remove_repeats(docs)), set()
-    for i, text in enumerate(TEXTS):
+def without_repeats(texts):
+    """(bytes removed, hash of what stays) of each text, by brute force."""
+    seen = set()
+    for text in texts:
         raw = (text or "").encode()
         gone = np.zeros(len(raw), bool)
         for s in range(len(raw) - 99):
             if raw[s:s + 100] in seen:
                 gone[s:s + 100] = True
             seen.add(raw[s:s + 100])
-        assert got[i]["n_removed"] == gone.sum()
-        assert got[i]["kept_sha256"] == hashlib.sha256(np.frombuffer(raw, np.uint8)[~gone].tobytes()).hexdigest()
+        yield int(gone.sum()), hashlib.sha256(np.frombuffer(raw, np.uint8)[~gone].tobytes()).hexdigest()
+
+
+def test_repeated_bytes_equal_brute_force(docs):
+    got = by_id(repeats.remove_repeats(docs))
+    assert [(got[i]["n_removed"], got[i]["kept_sha256"]) for i in range(len(TEXTS))] == list(without_repeats(TEXTS))
+
+
+def test_repeats_go_from_rows_with_null_and_repeated_ids(spark):
+    other = LONG[1000:1400]
+    rows = [(None, "x" + LONG[:700]), (3, LONG), (3, LONG), (5, "y" + other), (None, other + "z"), (None, "short"), (None, "short")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    in_order = [LONG, LONG, "y" + other, "x" + LONG[:700], other + "z", "short", "short"]
+    ids = [3, 3, 5, None, None, None, None]
+    want = [(i, *of) for i, of in zip(ids, without_repeats(in_order))]
+    assert sorted(((r["doc_id"], r["n_removed"], r["kept_sha256"]) for r in got), key=str) == sorted(want, key=str)
 
 
 def given_fingerprints(batches, words):

@@ -10,8 +10,10 @@ suffixes start only at anchors: the least hash among the openings of each
     each range is sorted and neighbours are compared.  An opening never straddles
     a splitter, so ranges need no look at each other.  Whole stretches that come
     again are settled here, by hash.
-3.  Where only part of a stretch comes again (the edges of a passage), the
-    strings themselves are fetched, sorted and compared byte by byte.
+3.  Where only part of a stretch comes again (the edges of a passage), it is cut
+    into blocks of a few strings, placed alike around the anchor.  Blocks are
+    settled as stretches are, by what all strings of a full block have in common.
+4.  Of blocks that come again in part, the single strings are settled.
 """
 
 from __future__ import annotations
@@ -26,18 +28,20 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.common import runs, saved, text_of
+from tabml.llm.common import saved, text_of
 from tabml.session import read_table
 
 LENGTH = 100
 OPENING = 24
+BLOCK = 8
 _STRETCH = "opening long, content long, row long, start long, strings long"
 
 
-def stretches(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash of the anchor's opening, first string, number of strings) of each stretch of strings with one anchor."""
+def stretches(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash of the anchor's opening, first string, number of strings, bytes from there to the anchor) of each stretch
+    of strings with one anchor."""
     if len(raw) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     eights = np.ndarray((len(raw) - 7,), "<u8", raw, strides=(1,)).copy()
     n = len(raw) - OPENING + 1
     hashed = (eights[:n] * np.uint64(0x9E3779B97F4A7C15) ^ eights[8:8 + n]) * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -51,7 +55,7 @@ def stretches(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
         least = np.where(later, least[step:], least[:-step])
         reach += step
     first = np.concatenate(([0], np.flatnonzero(place[1:] != place[:-1]) + 1))
-    return least[first].view(np.int64), first, np.diff(np.append(first, len(place)))
+    return least[first].view(np.int64), first, np.diff(np.append(first, len(place))), place[first] - first
 
 
 def _cut(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -60,11 +64,12 @@ def _cut(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]
         parts = []
         for row, text in zip(batch["row"], batch["text"]):
             raw = text.encode("utf-8", "replace")
-            opening, first, strings = stretches(raw, length)
+            opening, first, strings, lead = stretches(raw, length)
             ends = (first + strings + length - 1).tolist()
             content = np.fromiter((digest(raw[a:b]) for a, b in zip(first.tolist(), ends)), np.uint64, len(first))
-            parts.append((opening, content.view(np.int64), np.full(len(first), row, np.int64), first, strings))
-        yield pd.DataFrame(dict(zip(("opening", "content", "row", "start", "strings"), map(np.concatenate, zip(*parts)))))
+            parts.append((opening, content.view(np.int64), np.full(len(first), row, np.int64), first, strings, lead))
+        yield pd.DataFrame(dict(zip(("opening", "content", "row", "start", "strings", "lead"),
+                                    map(np.concatenate, zip(*parts)))))
 
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,27 +92,42 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held[0].assign(repeat=False)
 
 
-def _compare(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Sort the strings of all edges with one opening; those equal to their neighbour before are repeats."""
-    def repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for a, b in runs(rows["opening"].to_numpy()):
-            some = rows.iloc[a:b]
-            suffixes = sorted((bytes(piece[i:i + length]), row, start + i)
-                              for piece, row, start in zip(some["piece"], some["row"], some["start"])
-                              for i in range(len(piece) - length + 1))
-            found += [(r, s, 1) for (x, *_), (y, r, s) in zip(suffixes, suffixes[1:]) if x == y]
-        return pd.DataFrame(found, columns=["row", "start", "strings"], dtype=np.int64)
-
-    carried = None
+def _blocks(batches: Iterator[pd.DataFrame], length: int, block: int) -> Iterator[pd.DataFrame]:
+    """Cut the strings ``start`` to ``start + strings`` of each piece into blocks of at most ``block``, counted from the
+    anchor, so that equal strings are in blocks with an equal opening: the bytes that all strings of a full block share."""
+    digest, shared = xxhash.xxh3_64_intdigest, length - block + 1
     for batch in batches:
-        rows = batch if carried is None else pd.concat([carried, batch], ignore_index=True)
-        if len(rows):
-            open_ = rows["opening"] == rows["opening"].iloc[-1]
-            carried = rows[open_]
-            yield repeats(rows[~open_])
-    if carried is not None:
-        yield repeats(carried)
+        hashes, places = [], []
+        for row, at, start, strings, lead, piece in zip(*(batch[c] for c in ("row", "at", "start", "strings", "lead", "piece"))):
+            first, end = start - at, start - at + strings
+            for full in range(first + (lead - first) % block - block + 1, end, block):
+                a, b, core = max(full, first), min(full + block, end), full + block - 1
+                hashes.append((digest(piece[core:core + shared]), digest(piece[a:b + length - 1])))
+                places.append((row, at + a, b - a, at))
+        hashed = np.array(hashes, np.uint64).reshape(-1, 2).view(np.int64)
+        yield pd.DataFrame(np.hstack((hashed, np.array(places, np.int64).reshape(-1, 4))),
+                           columns=["opening", "content", "row", "start", "strings", "at"])
+
+
+def _settled(dealt: DataFrame) -> DataFrame:
+    """The repeats and edges among stretches or blocks that are dealt out by their opening."""
+    return (dealt.sortWithinPartitions("opening", "content", "row", "start")
+            .mapInPandas(_settle, dealt.withColumn("repeat", F.lit(True)).schema))
+
+
+def _partly_repeated(ordered: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+    """(row, start, strings) of the strings in ``edges`` that stand earlier in another edge."""
+    kind, block = f"{_STRETCH}, at long", min(BLOCK, length)
+    piece = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"),
+                        (F.col("strings") + length - 1).cast("int"))
+    pieces = saved(ordered.join(edges, "row").select("row", F.col("start").alias("at"), "strings", "lead", piece.alias("piece")),
+                   "edge-pieces")
+    blocks = saved(_settled(pieces.withColumn("start", F.col("at")).mapInPandas(partial(_blocks, length=length, block=block), kind)
+                            .repartition("opening")), "settled-blocks")
+    open_ = blocks.where("not repeat").select("row", "at", "start", "strings")
+    singles = _settled(open_.join(pieces.drop("strings"), ["row", "at"])
+                       .mapInPandas(partial(_blocks, length=length, block=1), kind).repartition("opening"))
+    return blocks.where("repeat").unionByName(singles.where("repeat")).select("row", "start", "strings")
 
 
 def _remove(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -148,15 +168,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shorter than ``length`` bytes stay whole.
     """
     ordered = in_order(docs)
-    cut = ordered.mapInPandas(partial(_cut, length=length), _STRETCH)
-    settled = saved(cut.repartitionByRange("opening").sortWithinPartitions("opening", "content", "row", "start")
-                    .mapInPandas(_settle, f"{_STRETCH}, repeat boolean"), "settled-stretches")
-    edges = settled.where("not repeat").select("row", "opening", "start", "strings")
-    piece = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"),
-                        (F.col("strings") + length - 1).cast("int"))
-    partly = (ordered.join(edges, "row").select("opening", "row", "start", piece.alias("piece"))
-              .repartition("opening").sortWithinPartitions("opening")
-              .mapInPandas(partial(_compare, length=length), "row long, start long, strings long"))
+    cut = ordered.mapInPandas(partial(_cut, length=length), f"{_STRETCH}, lead long")
+    settled = saved(_settled(cut.repartitionByRange("opening")), "settled-stretches")
+    partly = _partly_repeated(ordered, settled.where("not repeat").select("row", "start", "strings", "lead"), length)
     found = (settled.where("repeat").select("row", "start", "strings").unionByName(partly)
              .groupBy("row").agg(F.collect_list(F.struct("start", "strings")).alias("found")))  # within one document
     strings = F.octet_length("text") - (length - 1)

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -124,6 +125,19 @@ def test_repeats_go_from_rows_with_null_and_repeated_ids(spark):
     assert sorted(((r["doc_id"], r["n_removed"], r["kept_sha256"]) for r in got), key=str) == sorted(want, key=str)
 
 
+def test_edges_of_one_passage_are_dealt_out_and_equal_brute_force(spark):
+    rng = np.random.default_rng(7)
+    passage = "".join(rng.choice(list("abcdefgh "), 170))
+    texts = ["".join(rng.choice(list("klmnop"), rng.integers(0, 40))) + passage[rng.integers(0, 30):170 - rng.integers(0, 30)]
+             + "".join(rng.choice(list("qrstuv"), rng.integers(0, 40))) for _ in range(150)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(repeats.remove_repeats(rows))
+    assert [(got[i]["n_removed"], got[i]["kept_sha256"]) for i in range(len(texts))] == list(without_repeats(texts))
+    pieces = pd.DataFrame({"row": range(150), "at": 0, "start": 0, "strings": 77, "lead": 76,
+                           "piece": [t.encode() + b"-" * 176 for t in texts]})
+    assert next(repeats._blocks(iter([pieces]), 100, 8))["opening"].nunique() > 150
+
+
 def given_fingerprints(batches, words):
     """Reads the fingerprint from the text instead of computing it."""
     for batch in batches:

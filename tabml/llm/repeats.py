@@ -1,8 +1,8 @@
-"""Removing repeated passages with a sparse suffix array over all documents.
+"""Removing repeated passages by sorted hashes of the text at anchor positions.
 
 A byte goes when a string of ``length`` bytes that covers it also starts earlier
-in the corpus.  Sorting a suffix for every byte would multiply the corpus, so
-suffixes start only at anchors: the least hash among the openings of each
+in the corpus.  Sorting what starts at every byte would multiply the corpus, so
+only anchors are sorted: the least hash among the openings of each
 ``length``-byte string.  Equal strings have equal anchors, so nothing is missed.
 
 1.  Each document is cut into stretches of strings that share an anchor.

@@ -10,6 +10,8 @@ are compared; the rest is verified by the banded edit distance.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tabml.llm.common import saved
 from tabml.session import read_table
 
 MAX_EDITS = 2
-MIN_CHARS = 40
+CHARS_PER_EDIT = 10
 COUNTED = "etaoinshrdlucmpgfwybv"
 
 
@@ -83,42 +85,50 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
                  .withColumn("letters", letter_counts(F.col("line"))), "distinct-lines")
 
 
-def candidate_pairs(long_lines: DataFrame, max_edits: int) -> DataFrame:
-    """(line_key, other_key) of lines that share a segment and whose lengths and letters allow ``max_edits``."""
+def candidate_pairs(distinct: DataFrame, edits: int, max_edits: int) -> DataFrame:
+    """(line_key, other_key) of lines that share a segment and whose lengths and letters allow ``edits``.
+
+    Only pairs whose longer line is allowed just as many: a tenth of its characters, and at most ``max_edits``.
+    """
+    least = edits * CHARS_PER_EDIT
+    lines = distinct.where(F.col("chars") >= least - edits)
+    longer = distinct.where(F.col("chars") >= least)
+    if edits < max_edits:
+        lines, longer = (some.where(F.col("chars") < least + CHARS_PER_EDIT) for some in (lines, longer))
     letters = gray_codes(F.col("letters"))
-    left = long_lines.select("line_key", "chars", letters.alias("letters"), F.explode(_indexed(max_edits)).alias("key"))
-    right = long_lines.select(F.col("line_key").alias("other_key"), F.col("chars").alias("other_chars"),
-                              letters.alias("other_letters"), F.explode(_probes(max_edits)).alias("key"))
+    left = lines.select("line_key", "chars", letters.alias("letters"), F.explode(_indexed(edits)).alias("key"))
+    right = longer.select(F.col("line_key").alias("other_key"), F.col("chars").alias("other_chars"),
+                          letters.alias("other_letters"), F.explode(_probes(edits)).alias("key"))
     gap = F.col("other_chars") - F.col("chars")
-    meets = ((left["key"] == right["key"]) & gap.between(0, max_edits)
-             & (F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * max_edits)
+    meets = ((left["key"] == right["key"]) & gap.between(0, edits)
+             & (F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * edits)
              & ((gap > 0) | (F.col("line_key") < F.col("other_key"))))
     return left.join(right, meets).select("line_key", "other_key")
 
 
-def near_earlier_lines(distinct: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(line_key) of the distinct lines of at least ``min_chars`` characters that a near-equal line precedes."""
-    long_lines = distinct.where(F.col("chars") >= min_chars)
-    pairs = saved(candidate_pairs(long_lines, max_edits).distinct(), "line-pairs")
+def near_earlier_lines(distinct: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """(line_key) of the distinct lines that a near-equal line precedes."""
+    found = [candidate_pairs(distinct, edits, max_edits).withColumn("edits", F.lit(edits)) for edits in range(1, max_edits + 1)]
+    pairs = saved(reduce(DataFrame.union, found).distinct(), "line-pairs")
     wanted = pairs.select("line_key").union(pairs.select("other_key")).distinct()
-    texts = saved(long_lines.select("line_key", "at", "line").join(wanted, "line_key", "left_semi"), "line-texts")
+    texts = saved(distinct.select("line_key", "at", "line").join(wanted, "line_key", "left_semi"), "line-texts")
     other = texts.select(F.col("line_key").alias("other_key"), F.col("at").alias("other_at"), F.col("line").alias("other"))
-    near = F.levenshtein("line", "other", max_edits) >= 0
+    near = F.levenshtein("line", "other", max_edits).between(0, F.col("edits"))
     later = F.when(F.col("at") > F.col("other_at"), F.col("line_key")).otherwise(F.col("other_key"))
     return pairs.join(texts, "line_key").join(other, "other_key").where(near).select(later.alias("line_key")).distinct()
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """One row per document: doc_id, n_lines, n_removed, kept_text.
 
-    A line goes when an equal one stands earlier (smaller doc_id, or higher up in the same document), or, from
-    ``min_chars`` characters on, one within ``max_edits`` edits.  Blank lines always stay.  Null texts have no lines and
+    A line goes when an equal one stands earlier (smaller doc_id, or higher up in the same document), or one
+    within an edit for every ten characters of the longer line, at most ``max_edits`` (one or more).  Blank lines always stay.  Null texts have no lines and
     stay null.  Null ids come before all others; rows equal in id and text keep the same lines.
     """
     lines = split_lines(docs)
     distinct = distinct_lines(lines)
     first = distinct.select("line_key", F.col("at").alias("first"))
-    near = near_earlier_lines(distinct, max_edits, min_chars).withColumn("near", F.lit(True))
+    near = near_earlier_lines(distinct, max_edits).withColumn("near", F.lit(True))
     placed = lines.select("row_key", "doc_id", "place", "line_key", (F.trim("line") != "").alias("filled"))
     gone = F.col("filled") & (F.col("near").isNotNull() | (F.struct("doc_id", "place") > F.col("first")))
     marks = (placed.join(first.join(near, "line_key", "left"), "line_key")

@@ -199,6 +199,21 @@ def test_near_lines_equal_brute_force(spark):
     assert got == {i for i, a in enumerate(made) if any(edits(a, b) <= 2 for b in made[:i])}
 
 
+def test_short_near_lines_equal_brute_force(spark):
+    rng, made = np.random.default_rng(4), []
+    for length in (*range(8, 24), 29, 30, 39):
+        base = list(rng.choice(list("abcdé_z"), length))
+        for n in (0, 1, 1, 2, 2, 3):
+            line = base[:]
+            for at in rng.integers(0, length - 4, n):
+                line[at:at + rng.integers(0, 2)] = rng.choice(list("xyé"), rng.integers(0, 2))
+            made.append("".join(line))
+    made = list(dict.fromkeys(made))
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    got = {r["doc_id"] for r in lines.deduplicate_lines(rows).where("n_removed = 1").collect()}
+    assert got == {i for i, a in enumerate(made) if any(edits(a, b) <= min(2, max(len(a), len(b)) // 10) for b in made[:i])}
+
+
 def test_packed_ranks_round_trip():
     for ranks in ([], [0], [255, 256, 65535, 65536, (1 << 24) - 1, 1 << 24, (1 << 32) - 1]):
         ranks = np.array(ranks, "<u4")

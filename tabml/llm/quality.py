@@ -23,7 +23,6 @@ from tabml.llm.common import text_of
 from tabml.session import read_table
 
 SAMPLE_PER_CLASS = 3000
-SAMPLE_CHARS = 4000
 PIECE_BYTES = 256
 DICTIONARY_BYTES = 110_000
 
@@ -75,7 +74,7 @@ def _fit_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on at most SAMPLE_PER_CLASS labelled documents of each class and their first SAMPLE_CHARS characters.
+    """Fit on at most SAMPLE_PER_CLASS labelled documents of each class, each with its whole text.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); other values and ids with both are left out.  Every other
     sampled text builds the dictionaries, the rest calibrates, weighted to the classes' shares of all labels.
@@ -90,7 +89,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     for quality in (0, 1):
         some = clear.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS)
         rows = (docs.join(F.broadcast(some.select("doc_id")), "doc_id")
-                .select("doc_id", F.substring(text_of(), 1, SAMPLE_CHARS).alias("text"))
+                .select("doc_id", text_of().alias("text"))
                 .orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_PER_CLASS).collect())
         texts[quality] = [r["text"] for r in rows if r["text"]]
     if min(map(len, texts.values())) < 2:

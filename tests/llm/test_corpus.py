@@ -246,6 +246,16 @@ def test_cutting_plan_covers_the_demand_with_little_waste():
     assert packing.cutting_plan({}, 32) == []
 
 
+def test_quality_learns_from_the_ends_of_long_texts(spark):
+    rng, start = np.random.default_rng(6), "same start " * 400
+    good, bad = ([f"{a}{i * i}" for i in range(90)] for a in ("clear", "spam"))
+    rows = [(i, start + " ".join(rng.choice(good if i % 2 else bad, 300)), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    scored = docs.select("quality", quality.quality_score(model, docs.text).alias("score")).collect()
+    assert all((r["score"] >= 0.5) == r["quality"] for r in scored)
+
+
 def test_quality_on_held_out_documents_and_the_pipeline(spark, small):
     scores = quality.quality_report(spark, small)
     labels = spark.read.parquet(f"{small}/labels.parquet").dropDuplicates(["doc_id"])

@@ -9,6 +9,7 @@ The container is Parquet, which reaches any store that Spark reaches.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -91,15 +92,16 @@ def _pack_blocks(batches: Iterator[pd.DataFrame], rank_of: np.ndarray, dtype: np
         yield packed(rows, part)
 
 
-def _unpack_blocks(batches: Iterator[pd.DataFrame], id_of: np.ndarray) -> Iterator[pd.DataFrame]:
+def _unpack_blocks(batches: Iterator[pd.DataFrame], id_of: np.ndarray, checksums: bool) -> Iterator[pd.DataFrame]:
+    found, digest = ("ids_crc32", zlib.crc32) if checksums else ("ids", np.ndarray.tobytes)
     for batch in batches:
         for row in batch.itertuples():
             lengths = np.asarray(row.lengths, np.int64)
             ids = id_of[unpack_ranks(row.control, row.data, int(lengths.sum()))]
             ends = np.cumsum(lengths)
             yield pd.DataFrame({"block": row.block, "part": row.part, "doc_id": pd.array(row.doc_ids, "Int64"),
-                                "before": ends - lengths,
-                                "ids": [ids[a:b].tobytes() for a, b in zip(ends - lengths, ends)]})
+                                "before": ends - lengths, "n_tokens": lengths,
+                                found: [digest(ids[a:b]) for a, b in zip(ends - lengths, ends)]})
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -126,11 +128,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     spark.createDataFrame([(id_of.tobytes(),)], "ids binary").write.parquet(f"{path}/ranks")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(block, part, doc_id, before, ids): ids as little-endian unsigned 32-bit integers, ``before`` those of the part."""
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
+    """(block, part, doc_id, before, n_tokens, ids): ids as little-endian unsigned 32-bit integers, ``before`` those of the part.
+
+    With ``checksums`` their crc32, ``ids_crc32``, stands in the place of the ids.
+    """
     id_of = np.frombuffer(spark.read.parquet(f"{path}/ranks").first()["ids"], "<u4")
     return spark.read.schema(_BLOCK).parquet(f"{path}/blocks").mapInPandas(
-        partial(_unpack_blocks, id_of=id_of), "block int, part int, doc_id long, before long, ids binary")
+        partial(_unpack_blocks, id_of=id_of, checksums=checksums), "block int, part int, doc_id long, before long, "
+        "n_tokens long, " + ("ids_crc32 long" if checksums else "ids binary"))
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
@@ -138,9 +144,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("tokens")
     parts = spark.read.schema(_BLOCK).parquet(f"{path}/blocks").select("block", "part", tokens)
     starts = prefix_sums(parts, [], "part", ["tokens"], bucket_col="block")
-    found = read_token_files(spark, path).select("block", "part", "doc_id", "before", F.crc32("ids").alias("ids_crc32"),
-                                                 (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
-    return (found.join(starts, ["block", "part"])
+    return (read_token_files(spark, path, checksums=True).join(starts, ["block", "part"])
             .select("doc_id", (F.col("before_tokens") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))
 
 

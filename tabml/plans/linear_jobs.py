@@ -25,9 +25,18 @@ def _train_rows(df: DataFrame) -> DataFrame:
     return df.where(~is_validation())
 
 
+def clipped(rows: DataFrame) -> DataFrame:
+    """Features limited to [-10, 10]: they are near unit scale but for rare sentinel values."""
+    return rows.withColumns({f: F.greatest(F.lit(-10.0), F.least(F.lit(10.0), F.col(f))) for f in OBS_FEATURES})
+
+
+def _limited_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clipped(regression_observations(spark, base_dir))
+
+
 def linreg_model(spark: SparkSession, base_dir: str, n_iter: int = 100, rate=0.1,
                  penalty=None, l1=0.0, l2=0.0) -> LinearModel:
-    rows = _train_rows(regression_observations(spark, base_dir))
+    rows = _train_rows(_limited_rows(spark, base_dir))
     est = LinearRegressionGD(n_iter, rate, penalty, l1, l2, check_finite=False)
     return est.fit(rows, OBS_FEATURES, "y")
 
@@ -38,22 +47,20 @@ def linreg_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     Also writes the coefficients, the validation predictions and the training
     MSE of the final weights.
     """
-    model = linreg_model(spark, base_dir)
+    path = output_path(spark, None, "linreg_rows")
+    _limited_rows(spark, base_dir).select("row_id", *OBS_FEATURES, "y").write.parquet(path)
+    rows = spark.read.parquet(path)
+    train = _train_rows(rows)
+    model = fit_linreg_on(train, OBS_FEATURES, "y")
     coef = model.coefficients(spark)
     coef.write.mode("overwrite").parquet(output_path(spark, out_dir, "linreg_coefficients"))
-    linreg_validation_predictions(spark, base_dir, model).write.mode("overwrite").parquet(
+    rows.where(is_validation()).select("row_id", model.score().alias("prediction")).write.mode("overwrite").parquet(
         output_path(spark, out_dir, "linreg_validation_predictions"))
-    train = _train_rows(regression_observations(spark, base_dir)).select("y", model.score().alias("p"))
-    train.agg(*regression_aggs("p", "y", ["mse"])).write.mode("overwrite").parquet(
+    train.select("y", model.score().alias("p")).agg(*regression_aggs("p", "y", ["mse"])).write.mode("overwrite").parquet(
         output_path(spark, out_dir, "linreg_training_mse"))
     return coef
 
 
-def linreg_validation_predictions(spark: SparkSession, base_dir: str, model: LinearModel) -> DataFrame:
-    rows = regression_observations(spark, base_dir).where(is_validation())
-    return rows.select("row_id", model.score().alias("prediction"))
-
-
 def linear_penalty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elastic net (l1 = l2 = 0.1, intercept penalised), 50 steps at rate 0.05."""
     return linreg_model(spark, base_dir, 50, 0.05, "elasticnet", 0.1, 0.1).coefficients(spark)
@@ -64,8 +71,9 @@ def linear_rate_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     return linreg_model(spark, base_dir, 30, lambda i: 0.5 * 0.85 ** i).coefficients(spark)
 
 
-def logreg_model(spark: SparkSession, base_dir: str, **kw) -> LinearModel:
+def logreg_model(spark: SparkSession, base_dir: str, limited: bool = False, **kw) -> LinearModel:
     rows = _train_rows(classification_observations(spark, base_dir))
+    rows = clipped(rows) if limited else rows
     return LogisticRegressionGD(**kw).fit(rows, OBS_FEATURES, "label")
 
 
@@ -84,7 +92,7 @@ def logreg_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
 
 def linear_minibatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic regression by 50 mini-batch steps, a fresh tenth of the rows per step."""
-    model = logreg_model(spark, base_dir, n_iter=50, learning_rate=0.1, sgd_sample=0.1)
+    model = logreg_model(spark, base_dir, limited=True, n_iter=50, learning_rate=0.1, sgd_sample=0.1)
     return model.coefficients(spark)
 
 
@@ -95,11 +103,6 @@ def logreg_loss_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.loss_history(spark)
 
 
-def clipped(rows: DataFrame) -> DataFrame:
-    """Features limited to [-10, 10]: they are near unit scale but for rare sentinel values."""
-    return rows.withColumns({f: F.greatest(F.lit(-10.0), F.least(F.lit(10.0), F.col(f))) for f in OBS_FEATURES})
-
-
 def linear_training_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """(model, metric, n, value): training scores of linear and logistic regression under every metric."""
     path = output_path(spark, None, "training_rows")
@@ -128,7 +131,7 @@ def per_source_linreg(spark: SparkSession, base_dir: str, min_rows: int = 30) ->
     The pass is a map-side-combined aggregate, so a source holding a large
     share of the rows costs one partial sum per task, not a hot reducer.
     """
-    rows = regression_observations(spark, base_dir)
+    rows = _limited_rows(spark, base_dir)
     stats = gram_stats(rows, OBS_FEATURES, "y", group_cols=["source_id"])
     models = {}
     for key, (m, g, b) in stats.items():
@@ -143,10 +146,9 @@ def kfold_linreg_cv(spark: SparkSession, base_dir: str, n_iter: int = 100, rate:
     """Five folds by row id % 5; each fold's model trains on the other four.
 
     One grouped Gram pass gives per-fold statistics; a fold's training Gram
-    adds up those of the others (taking its own from the total would lose all
-    precision where it holds a very large value).  Scoring is one more pass.
+    adds up those of the others.  Scoring is one more pass.
     """
-    rows = regression_observations(spark, base_dir).withColumn("fold", (F.col("row_id") % 5).cast("int"))
+    rows = _limited_rows(spark, base_dir).withColumn("fold", (F.col("row_id") % 5).cast("int"))
     rows = rows.persist()
     stats = gram_stats(rows, OBS_FEATURES, "y", group_cols=["fold"])
     terms = [INTERCEPT, *OBS_FEATURES]
@@ -207,7 +209,8 @@ def _finite_sql(cols) -> str:
 
 
 def regression_rows_sql() -> str:
-    return f"(SELECT * FROM {_CURRENT_SQL} WHERE {_finite_sql([*OBS_FEATURES, 'y'])})"
+    limited = ", ".join(f"greatest(-10.0, least(10.0, {f})) AS {f}" for f in OBS_FEATURES)
+    return f"(SELECT * REPLACE ({limited}) FROM {_CURRENT_SQL} WHERE {_finite_sql([*OBS_FEATURES, 'y'])})"
 
 
 def classification_rows_sql() -> str:

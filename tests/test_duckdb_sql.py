@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from tabml.plans import (density_jobs, evaluation, linear_jobs, neighbor_jobs, orders, preparation,
@@ -18,13 +20,9 @@ CASES = [
     ("center_columns", preparation.center_columns, preparation.CENTERED_CLINIC_SQL),
     ("covariance_matrix", preparation.covariance_matrix, preparation.CLINIC_COVARIANCE_SQL),
     ("impurity", preparation.impurity, preparation.LABEL_IMPURITY_SQL),
-    ("linreg_job", linear_jobs.linreg_job, linear_jobs.LINREG_COEFFICIENTS_SQL),
-    ("linear_penalty", linear_jobs.linear_penalty, linear_jobs.ELASTIC_NET_COEFFICIENTS_SQL),
-    ("linear_rate_schedule", linear_jobs.linear_rate_schedule, linear_jobs.RATE_SCHEDULE_COEFFICIENTS_SQL),
     ("logreg_job", linear_jobs.logreg_job, linear_jobs.LOGREG_VALIDATION_SQL),
     ("logreg_loss_history", linear_jobs.logreg_loss_history, linear_jobs.LOSS_HISTORY_SQL),
     ("logreg_rate_schedule", linear_jobs.logreg_rate_schedule, linear_jobs.SCHEDULED_LOGREG_COEFFICIENTS_SQL),
-    ("per_source_linreg", linear_jobs.per_source_linreg, linear_jobs.PER_SOURCE_COEFFICIENTS_SQL),
     ("split_points_exact", tree_jobs.split_points_exact, tree_jobs.EXACT_THRESHOLDS_SQL),
     ("best_split", tree_jobs.best_split, tree_jobs.BEST_ROOT_SPLIT_SQL),
     ("split_points_histogram", tree_jobs.split_points_histogram, tree_jobs.HISTOGRAM_THRESHOLDS_SQL),
@@ -74,26 +72,9 @@ LEAST_SQUARES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def moderate_observations(small, tmp_path_factory):
-    """The sf0.01 observations without the rare 1e15 feature values, written by the test.
-
-    On the full table plain gradient descent diverges, and a diverging run is not
-    reproducible across summation orders; on this copy every weight stays finite.
-    """
-    import duckdb
-    out = tmp_path_factory.mktemp("moderate")
-    con = duckdb.connect()
-    cond = " AND ".join(f"(f_{j} IS NULL OR NOT isfinite(f_{j}) OR abs(f_{j}) < 1e6)" for j in range(14))
-    con.execute(f"COPY (SELECT * FROM read_parquet('{small}/observations.parquet') WHERE {cond}) "
-                f"TO '{out}/observations.parquet' (FORMAT PARQUET)")
-    return str(out)
-
-
 @pytest.mark.parametrize("name,job,sql", LEAST_SQUARES, ids=[c[0] for c in LEAST_SQUARES])
-def test_least_squares_jobs_match_duckdb_sql_with_finite_weights(spark, moderate_observations, name, job, sql):
-    import math
-    df = job(spark, moderate_observations)
-    assert_matches(df, sql, moderate_observations)
+def test_least_squares_jobs_match_duckdb_sql_with_finite_weights(spark, small, name, job, sql):
+    df = job(spark, small)
+    assert_matches(df, sql, small)
     numbers = [v for r in df.collect() for v in r if isinstance(v, float)]
     assert numbers and all(math.isfinite(v) for v in numbers)

@@ -40,7 +40,7 @@ def test_pure_nodes_split_alike_for_shifted_targets(spark):
     assert splits(df) == splits(df.withColumn("y", F.col("y") - mean))
 
 
-def test_fold_with_a_huge_value_does_not_disturb_its_own_model(spark, monkeypatch):
+def test_a_huge_feature_value_counts_as_ten_in_every_fold(spark, monkeypatch):
     rng = np.random.default_rng(5)
     names = linear_jobs.OBS_FEATURES
     data = rng.normal(size=(100, len(names)))
@@ -51,7 +51,7 @@ def test_fold_with_a_huge_value_does_not_disturb_its_own_model(spark, monkeypatc
     monkeypatch.setattr(linear_jobs, "regression_observations", lambda *_: rows)
     got = {r["fold"]: r["mse"] for r in linear_jobs.kfold_linreg_cv(spark, "unused").collect()}
     train = np.arange(100) % 5 != 0
-    x = np.column_stack((np.ones(100), data))
+    x = np.column_stack((np.ones(100), np.clip(data, -10, 10)))
     w = least_squares_steps(train.sum(), x[train].T @ x[train], x[train].T @ target[train], 100, 0.1, check=False)
     assert np.isclose(got[0], np.mean((x[~train] @ w - target[~train]) ** 2), rtol=1e-6)
 

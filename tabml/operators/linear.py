@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.hashing import hash52
 from tabml.functions.metrics import LOG_EPS
-from tabml.operators.sampling import in_sample, keyed_members, sample_cutoffs, sample_size
+from tabml.operators.sampling import RowSample, in_sample, keyed_members, sample_cutoffs, sample_size
 
 INTERCEPT = "intercept"
 
@@ -147,6 +147,24 @@ def least_squares_steps(m: float, gram: np.ndarray, xty: np.ndarray, n_iter: int
     return w
 
 
+def least_squares_minibatches(df: DataFrame, features: Sequence[str], target: str, n_iter: int = 50, rate: Rate = 0.1,
+                              batch: int | float = 0.1, seed=42, key_col: str = "row_id") -> LinearModel:
+    """Gradient steps from all-ones weights, each over a fresh exact-size sample of the rows.
+
+    All samples are known beforehand, so one pass gives the Gram statistics of every step at once.
+    """
+    steps = list(range(n_iter))
+    sample = RowSample(df.select(key_col), key_col, steps, batch, seed, purpose="linear_batch")
+    drawn = df.select(*features, target, F.posexplode(sample.weight_array()).alias("_step", "_n")).where("_n > 0")
+    stats = gram_stats(drawn, features, target, group_cols=["_step"])
+    w = np.ones(len(features) + 1)
+    for step in steps:
+        m, gram, xty = stats[step,]
+        w = w - rate_at(rate, step + 1) * (2.0 / m) * (gram @ w - xty)
+        _check_finite(w, step + 1)
+    return LinearModel([INTERCEPT, *features], w)
+
+
 class LinearRegressionGD:
     """Least squares by full-batch gradient descent.
 

@@ -32,6 +32,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,17 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def key_sql(name: str, edges: Sequence[float] | None) -> str:
+    """What a feature's rows are grouped by: the number of bin edges below the value, or without edges the value itself."""
+    x = f"CAST({sql_name(name)} AS DOUBLE)"
+    return x if edges is None else "CAST(" + " + ".join(f"CAST({x} > {sql_double(t)} AS INT)" for t in edges) + " AS DOUBLE)"
+
+
+def feature_keys(features: Sequence[str], edges: dict) -> Column:
+    """The keys of all features of tree 0 in one array, to be worked out once for all levels."""
+    return F.array(*[F.expr(key_sql(f, edges[0, f])) for f in features])
+
+
 @dataclass
 class Node:
     path: str
@@ -164,18 +176,39 @@ def _impurity_col(kind: str, n: Column, s: Column) -> Column:
     return 1 - p * p - (1 - p) * (1 - p)
 
 
+def _gains(kind: str, n: float, s: float, left_n: np.ndarray, left_s: np.ndarray) -> np.ndarray:
+    """Impurity drop of each split of a node with ``n`` rows and target sum ``s``; 0 where a side is empty."""
+    right_n, right_s = n - left_n, s - left_s
+    both = (left_n > 0) & (right_n > 0)
+    left_mean, right_mean = left_s / np.where(both, left_n, 1), right_s / np.where(both, right_n, 1)
+    if kind == "variance":
+        apart = np.abs(left_mean - right_mean)
+        gain = np.where(apart > abs(s / n) * MEAN_ROUNDING, left_n * right_n / (n * n) * apart * apart, 0.0)
+    else:
+        def impurity(p):
+            if kind == "gini":
+                return 1 - p * p - (1 - p) * (1 - p)
+            return sum(-q * np.log2(np.where(q > 0, q, 1)) for q in (p, 1 - p))
+        gain = impurity(s / n) - left_n / n * impurity(left_mean) - right_n / n * impurity(right_mean)
+    return np.where(both, np.maximum(gain, 0.0), 0.0)
+
+
 class TreeGrower:
     """Grow one or many trees level by level.
 
     ``criterion`` is 'entropy' or 'gini' (classification, target 0/1) or
     'variance' (regression).  ``leaf_value`` maps a node's totals
     (n, s, extras) to its leaf value; by default the weighted mean of the target.
+    Gains also tie when they differ by no more than ``tie_below``.
+
+    With ``bins`` a level returns its histograms, whose size the model bounds, and the driver reads the splits from
+    them; exact thresholds are found in Spark, which returns the best split per feature.
     """
 
     def __init__(self, criterion: str = "variance", max_depth: int = 5, min_samples_split: int = 2,
                  max_leafs: int = 20, bins: int | None = None,
                  leaf_value: Callable[[float, float, dict], float] | None = None,
-                 extras: Sequence[str] = ()):
+                 extras: Sequence[str] = (), tie_below: float = 0.0):
         criterion = criterion.strip().lower()
         if criterion not in ("entropy", "gini", "variance"):
             raise ValueError(f"unknown criterion {criterion!r}")
@@ -187,6 +220,10 @@ class TreeGrower:
         self.bins = bins if bins is None or bins > 1 else None
         self.leaf_value = leaf_value or (lambda n, s, e: s / n if n else None)
         self.extras = list(extras)
+        self.tie_below = tie_below
+
+    def _tolerance(self, gain: float) -> float:
+        return max(abs(gain) * GAIN_TOL, self.tie_below)
 
     # -- candidate modes -------------------------------------------------
     def _edges(self, rows: DataFrame, features: dict[int, list[str]]) -> dict:
@@ -244,6 +281,10 @@ class TreeGrower:
     def _level(self, rows: DataFrame, trees: dict, open_nodes: dict, features: dict, edges: dict,
                all_features: list[str]) -> dict:
         members = [m for m in open_nodes if open_nodes[m]]
+        sums = ["n", "s", *[f"x_{e}" for e in self.extras]]
+        if "_keys" in rows.columns:
+            return self._choices(self._splits_of(self._keyed_histograms(rows, trees[0], open_nodes[0]), sums, edges, all_features),
+                                 sums, edges, all_features)
         route = F.expr("CASE member " + " ".join(
             f"WHEN {m} THEN {self._route(trees[m], set(open_nodes[m]))}" for m in members) + " END")
         fidx = {f: i for i, f in enumerate(all_features)}
@@ -252,13 +293,10 @@ class TreeGrower:
             users = [m for m in members if f in features[m]]
             if not users:
                 continue
-            x = f"CAST({sql_name(f)} AS DOUBLE)"
             keys, hist = [], []
             for m in users:
                 e = edges[(m, f)]
-                k = x if e is None else ("CAST(" + " + ".join(f"CAST({x} > {sql_double(t)} AS INT)" for t in e)
-                                         + " AS DOUBLE)")
-                keys.append(f"WHEN {m} THEN {k}")
+                keys.append(f"WHEN {m} THEN {key_sql(f, e)}")
                 hist.append(f"WHEN {m} THEN {'true' if e is not None else 'false'}")
             keyed.append(F.expr(f"named_struct('fi', {fidx[f]}, 'k', CASE member {' '.join(keys)} END, "
                                 f"'h', CASE member {' '.join(hist)} END)"))
@@ -274,41 +312,26 @@ class TreeGrower:
             F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_t")).alias("s"),
             *[F.sum(F.col("_w") * F.col(e)).alias(f"x_{e}") for e in extras],
             F.first("p.h").alias("hist_last_ok"))
-        wf = Window.partitionBy("member", "node", "fi")
-        wc = wf.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = ["n", "s", *[f"x_{e}" for e in extras]]
-        cand = agg.select("member", "node", "fi", "k", "hist_last_ok",
-                          *[F.sum(c).over(wc).alias(f"l_{c}") for c in sums],
-                          *[F.sum(c).over(wf).alias(f"t_{c}") for c in sums],
-                          F.lead("k").over(wf.orderBy("k")).alias("k_next"),
-                          F.min("k").over(wf).alias("k_min"),
-                          F.count(F.lit(1)).over(wf).alias("n_keys"))
-        n, s, nl, sl = F.col("t_n"), F.col("t_s"), F.col("l_n"), F.col("l_s")
-        nr, sr = n - nl, s - sl
-        if self.criterion == "variance":
-            apart = F.abs(sl / nl - sr / nr)
-            gain = F.when(apart > F.abs(s / n) * MEAN_ROUNDING, (nl * nr) / (n * n) * apart * apart).otherwise(F.lit(0.0))
-        else:
-            gain = (_impurity_col(self.criterion, n, s) - nl / n * _impurity_col(self.criterion, nl, sl)
-                    - nr / n * _impurity_col(self.criterion, nr, sr))
-        gain = F.when((nl <= 0) | (nr <= 0), F.lit(0.0)).otherwise(F.greatest(gain, F.lit(0.0)))
-        # Candidates are ranked by key: thresholds rise with keys in both modes, so the
-        # lowest qualifying key is the lowest threshold; the driver maps keys to thresholds.
-        cand = cand.withColumn("gain", gain).withColumn("g_best", F.max("gain").over(wf))
-        per_feature = (cand.where(F.col("gain") >= F.col("g_best") - F.abs(F.col("g_best")) * GAIN_TOL)
-                       .where(F.col("k_next").isNotNull() | (F.col("n_keys") == 1) | F.col("hist_last_ok"))
-                       .groupBy("member", "node", "fi")
-                       .agg(F.min(F.struct("k", "k_next", "gain", "n_keys", *[f"l_{c}" for c in sums],
-                                           *[f"t_{c}" for c in sums])).alias("b"),
-                            F.first("k_min").alias("k_min"))
-                       .select("member", "node", "fi", "k_min", "b.*")
-                       .collect())
+        found = self._splits_of(agg, sums, edges, all_features) if self.bins else self._exact_splits(agg, sums)
+        return self._choices(found, sums, edges, all_features)
+
+    def _keyed_histograms(self, rows: DataFrame, tree: dict[str, Node], open_paths: list[str]) -> DataFrame:
+        """A level's histograms of a single tree, from keys worked out beforehand."""
+        weight = F.col("_wv")[0]
+        at_nodes = (rows.where(weight > 0).withColumn("node", F.expr(self._route(tree, set(open_paths)))).where("node is not null")
+                    .select("node", weight.alias("_w"), "_t", *self.extras, F.posexplode("_keys").alias("fi", "k")).where("k is not null"))
+        return at_nodes.groupBy(F.lit(0).alias("member"), "node", "fi", "k").agg(
+            F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_t")).alias("s"),
+            *[F.sum(F.col("_w") * F.col(e)).alias(f"x_{e}") for e in self.extras])
+
+    def _choices(self, per_feature: list, sums: list[str], edges: dict, all_features: list[str]) -> dict:
+        """The split of every open node, from the best of each of its features."""
         # Per node: the largest gain; gains within GAIN_TOL of it tie and go to the earlier
         # feature, then the lower threshold.  A histogram feature whose rows all lie above its
         # first edge also offers that edge with an empty left side and gain 0.
         by_node: dict = {}
         for r in per_feature:
-            d = r.asDict()
+            d = r if isinstance(r, dict) else r.asDict()
             e = edges[(d["member"], all_features[d["fi"]])]
             if e is None:
                 d["thr"] = d["k"] if d["n_keys"] == 1 else (d["k"] + d["k_next"]) / 2
@@ -320,7 +343,7 @@ class TreeGrower:
         out = {}
         for key, options in by_node.items():
             best_gain = max(o["gain"] for o in options)
-            tol = abs(best_gain) * GAIN_TOL
+            tol = self._tolerance(best_gain)
             choice = None
             for o in sorted(options, key=lambda o: o["fi"]):
                 if o["gain"] < best_gain - tol:
@@ -337,6 +360,58 @@ class TreeGrower:
                 out[key] = choice
         return out
 
+    def _exact_splits(self, agg: DataFrame, sums: list[str]) -> list:
+        """The best split per member, node and feature, from one row per distinct value."""
+        wf = Window.partitionBy("member", "node", "fi")
+        wc = wf.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cand = agg.select("member", "node", "fi", "k", "hist_last_ok",
+                          *[F.sum(c).over(wc).alias(f"l_{c}") for c in sums],
+                          *[F.sum(c).over(wf).alias(f"t_{c}") for c in sums],
+                          F.lead("k").over(wf.orderBy("k")).alias("k_next"),
+                          F.min("k").over(wf).alias("k_min"),
+                          F.count(F.lit(1)).over(wf).alias("n_keys"))
+        n, s, nl, sl = F.col("t_n"), F.col("t_s"), F.col("l_n"), F.col("l_s")
+        nr, sr = n - nl, s - sl
+        if self.criterion == "variance":
+            apart = F.abs(sl / nl - sr / nr)
+            gain = F.when(apart > F.abs(s / n) * MEAN_ROUNDING, (nl * nr) / (n * n) * apart * apart).otherwise(F.lit(0.0))
+        else:
+            gain = (_impurity_col(self.criterion, n, s) - nl / n * _impurity_col(self.criterion, nl, sl)
+                    - nr / n * _impurity_col(self.criterion, nr, sr))
+        gain = F.when((nl <= 0) | (nr <= 0), F.lit(0.0)).otherwise(F.greatest(gain, F.lit(0.0)))
+        # Candidates are ranked by key: thresholds rise with keys in both modes, so the
+        # lowest qualifying key is the lowest threshold; the driver maps keys to thresholds.
+        cand = cand.withColumn("gain", gain).withColumn("g_best", F.max("gain").over(wf))
+        tolerance = F.greatest(F.abs(F.col("g_best")) * GAIN_TOL, F.lit(self.tie_below))
+        return (cand.where(F.col("gain") >= F.col("g_best") - tolerance)
+                .where(F.col("k_next").isNotNull() | (F.col("n_keys") == 1) | F.col("hist_last_ok"))
+                .groupBy("member", "node", "fi")
+                .agg(F.min(F.struct("k", "k_next", "gain", "n_keys", *[f"l_{c}" for c in sums],
+                                           *[f"t_{c}" for c in sums])).alias("b"),
+                     F.first("k_min").alias("k_min"))
+                .select("member", "node", "fi", "k_min", "b.*")
+                .collect())
+
+    def _splits_of(self, agg: DataFrame, sums: list[str], edges: dict, all_features: list[str]) -> list[dict]:
+        """The same from histograms, which hold at most members x open nodes x features x bins rows."""
+        rows = agg.toPandas().sort_values(["member", "node", "fi", "k"], ignore_index=True)
+        groups = rows[["member", "node", "fi"]]
+        starts = np.flatnonzero((groups != groups.shift()).any(axis=1))
+        keys, totals = rows["k"].to_numpy(float), rows[sums].to_numpy(float)
+        found = []
+        for a, b in zip(starts, [*starts[1:], len(rows)]):
+            group, left = groups.iloc[a].to_dict(), np.cumsum(totals[a:b], axis=0)
+            whole = left[-1]
+            gains = _gains(self.criterion, whole[0], whole[1], left[:, 0], left[:, 1])
+            allowed = np.full(b - a, True)
+            allowed[-1] = b - a == 1 or edges[group["member"], all_features[group["fi"]]] is not None
+            at = int(np.argmax((gains >= gains.max() - self._tolerance(gains.max())) & allowed))
+            found.append({**group, "k_min": keys[a], "k": keys[a + at], "n_keys": b - a,
+                          "k_next": keys[a + at + 1] if a + at + 1 < b else None, "gain": gains[at],
+                          **{f"l_{c}": v for c, v in zip(sums, left[at].tolist())},
+                          **{f"t_{c}": v for c, v in zip(sums, whole.tolist())}})
+        return found
+
     # -- growth -------------------------------------------------------------
     def _stops(self, depth: int, n: float, s: float) -> bool:
         if n <= 1 or n < self.min_samples_split or depth >= self.max_depth:
@@ -380,7 +455,8 @@ class TreeGrower:
 
     def fit(self, rows: DataFrame, features: dict[int, list[str]], edges: dict | None = None,
             root_totals: dict | None = None) -> TreeEnsemble:
-        """``rows``: ``_wv`` weight array, feature columns, ``_t`` and extras; persist it first.
+        """``rows``: ``_wv`` weight array, feature columns, ``_t`` and extras; persist it first.  It may hold the
+        ``feature_keys`` of a single tree in ``_keys``.
 
         ``edges`` reuses histogram edges found earlier on the same rows and features
         (``last_edges`` of a previous fit), saving one pass.  ``root_totals``
@@ -403,6 +479,11 @@ class TreeGrower:
                       .where(F.col("_w") > 0).groupBy("member")
                       .agg(F.sum("_w").alias("n"), F.sum(F.col("_w") * F.col("_t")).alias("s"),
                            *[F.sum(F.col("_w") * F.col(e)).alias(f"x_{e}") for e in self.extras]).collect())
+        if self.bins and members == [0] and "_keys" not in rows.columns:
+            rows = rows.withColumn("_keys", feature_keys(all_features, edges)).persist()
+            added = rows
+        else:
+            added = None
         trees: dict[int, dict[str, Node]] = {m: {} for m in members}
         n_train = 0.0
         for r in totals:
@@ -439,6 +520,8 @@ class TreeGrower:
                         child.state = "leaf" if self._stops(child.depth, child.n, child.s) else "open"
                         trees[m][path + side] = child
             open_nodes = {m: self._apply_budget(trees[m]) for m in members}
+        if added is not None:
+            added.unpersist()
         for m in members:
             for nd in trees[m].values():
                 nd.is_leaf = nd.state != "split"

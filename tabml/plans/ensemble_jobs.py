@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.metrics import classification_report, regression_aggs, regression_report
-from tabml.operators.boosting import GradientBoosting
+from tabml.operators.boosting import STOPPING_METRICS, GradientBoosting
 from tabml.operators.ensembles import BaggedTrees, RandomForest
 from tabml.operators.linear import LinearRegressionGD, LogisticRegressionGD, gram_stats
 from tabml.operators.neighbors import knn_join
@@ -311,6 +311,44 @@ def boost_subsample_fit(spark: SparkSession, base_dir: str, out_dir: str | None
     return valid.select("row_id", model.predict().alias("prediction"))
 
 
+def boost_metric_stopping(spark: SparkSession, base_dir: str, n_estimators: int = 30, out_dir: str | None = None) -> DataFrame:
+    """(model, metric, n_trees, score): trees kept and validation score if each metric decided when boosting stops.
+
+    One regressor and one classifier follow three metrics each.  Also writes the history of all scores.
+    """
+    path = output_path(spark, None, "boost_rows")
+    clipped(regression_observations(spark, base_dir).where(F.col("label").isin(0, 1))).select(
+        "row_id", *OBS_FEATURES, "y", "label").write.parquet(path)
+    rows = spark.read.parquet(path)
+    found, history = [], []
+    for name, loss, target in (("regressor", "squared", "y"), ("classifier", "logistic", "label")):
+        gb = GradientBoosting(loss, n_estimators=n_estimators, reg=0.0, early_stopping=3, stop_on=STOPPING_METRICS[loss],
+                              ties_by_root=True)
+        model = gb.fit(rows.where(~is_validation()), OBS_FEATURES, target, valid=rows.where(is_validation()))
+        scores = {(rnd, metric): value for rnd, split, metric, value in model.history if split == "valid"}
+        written = {"logloss": "log_loss"}
+        found += [(name, written.get(m, m), n, scores[n, m]) for m, n in model.kept.items()]
+        history += [(name, rnd, split, written.get(m, m), value) for rnd, split, m, value in model.history]
+    _write(spark.createDataFrame(history, "model string, round int, split string, metric string, value double"),
+           spark, out_dir, "boost_history")
+    return spark.createDataFrame(found, "model string, metric string, n_trees int, score double")
+
+
+def boost_resume_check(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Node tables of a ten-round boosted regression fitted at once, and of one stopped after round 5 and resumed."""
+    path = output_path(spark, None, "boost_rows")
+    regression_observations(spark, base_dir).where(~is_validation()).select("row_id", *OBS_FEATURES, "y").write.parquet(path)
+    rows = spark.read.parquet(path)
+
+    def fitted(rounds: int, state: str | None = None):
+        return GradientBoosting(n_estimators=rounds, ties_by_root=True).fit(rows, OBS_FEATURES, "y", state_path=state)
+    state = _state(spark, out_dir, "boost_half_way")
+    whole = fitted(10)
+    fitted(5, state)
+    runs = [model.nodes(spark).withColumn("run", F.lit(run)) for run, model in (("uninterrupted", whole), ("resumed", fitted(10, state)))]
+    return runs[0].unionByName(runs[1]).select("run", "member", "path", "is_leaf", "feature", "threshold", "value", "n")
+
+
 # ----------------------------------------------------------------- comparison
 
 def model_leaderboard(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -325,6 +363,9 @@ def model_leaderboard(spark: SparkSession, base_dir: str, out_dir: str | None =
                     TreeGrower("variance", max_depth=5, min_samples_split=2, max_leafs=20, bins=None))
     forest, _ = clinic_forest(train_raw)
     boost, _ = clinic_absolute_boost(spark, base_dir)
+    _write(linear.coefficients(spark), spark, out_dir, "leaderboard_coefficients")
+    for name, nodes in (("tree", tree.nodes(spark)), ("forest", forest.nodes(spark)), ("boost", boost.nodes(spark))):
+        _write(nodes, spark, out_dir, f"leaderboard_{name}_nodes")
     preds = (scaled.where(is_validation()).select("row_id", F.lit("linear").alias("model"),
                                                   linear.score().alias("prediction"), "target")
              .unionByName(valid.select("row_id", F.lit("tree").alias("model"), tree.value_expr(0).alias("prediction"),

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tabml.functions.metrics import classification_report, regression_aggs, regression_report
 from tabml.operators.linear import (INTERCEPT, LinearModel, LinearRegressionGD, LogisticRegressionGD,
-                                    coefficients_by_group, finite_all, gram_stats, least_squares_steps)
-from tabml.operators.svm import LinearSVM
+                                    coefficients_by_group, finite_all, gram_stats, least_squares_minibatches,
+                                    least_squares_steps)
+from tabml.operators.svm import LinearSVM, MiniBatchSVM
 from tabml.plans.common import (OBS_FEATURES, classification_observations, current_observations, is_validation,
                                 regression_observations)
 from tabml.session import output_path
@@ -125,6 +126,19 @@ def svm_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.coefficients(spark)
 
 
+def minibatch_regression_svm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(model, term, weight) of a linear regression and a linear SVM, whose 50 steps each see a fresh tenth of the rows."""
+    path = output_path(spark, None, "minibatch_rows")
+    clipped(_train_rows(current_observations(spark, base_dir).where(finite_all(OBS_FEATURES)))).select(
+        "row_id", *OBS_FEATURES, "y", "label").write.parquet(path)
+    rows = spark.read.parquet(path)
+    linear = least_squares_minibatches(rows.where(finite_all(["y"])), OBS_FEATURES, "y")
+    svm = MiniBatchSVM().fit(rows.where(F.col("label").isin(0, 1)), OBS_FEATURES, "label")
+    found = [("linear", term, float(w)) for term, w in zip(linear.terms, linear.weights)]
+    found += [("svm", term, float(w)) for term, w in zip([INTERCEPT, *svm.features], [svm.bias, *svm.weights])]
+    return spark.createDataFrame(found, "model string, term string, weight double")
+
+
 def per_source_linreg(spark: SparkSession, base_dir: str, min_rows: int = 30) -> DataFrame:
     """One 20-step regression per delivering source from a single grouped Gram pass.
 

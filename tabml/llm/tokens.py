@@ -11,9 +11,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,22 +29,6 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class KnownPieces(dict):
-    """Ids of each piece, as bytes; a piece asked for the first time gets an empty array that is filled when it is learnt."""
-
-    def __init__(self):
-        super().__init__()
-        self.asked: dict[str, bytearray] = {}
-
-    def __missing__(self, piece: str) -> bytearray:
-        return self.asked.setdefault(piece, bytearray())
-
-    def forget_the_newest(self, kept: int) -> None:
-        """Common pieces came first, so the oldest are worth keeping."""
-        for piece in list(islice(self, kept, None)):
-            del self[piece]
-
-
 class TextEncoder:
     """Texts to arrays of ids, without special tokens."""
 
@@ -59,20 +43,20 @@ class TextEncoder:
         self.opens = np.zeros(self.n_ids, bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.opens[i] = token.startswith("Ġ")  # how byte-level BPE writes a space
-        self.known = KnownPieces()
+        self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
-    def _learn(self, pieces: Iterable[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of pieces that follow a space.
 
         Marks after a letter are tokens of their own, so a word is encoded once for all its endings.  Words without
         inner spaces are encoded many at a time and told apart by the ids that begin with a space.
         """
         ended = {p: word for p in pieces if (word := p.rstrip(MARKS)) != p and word[-1:].isalpha()}
-        words = [w for w in {*(p for p in pieces if p not in ended), *ended.values()} if w not in self.known]
+        words = list((pieces - ended.keys()).union(ended.values()).difference(self.known))
         plain, width = [w for w in words if " " not in w], self.dtype.itemsize
         groups = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
         for group, raw in zip(groups, self._whole([" " + " ".join(g) for g in groups])):
@@ -91,14 +75,13 @@ class TextEncoder:
         cut = [_CUT.split(text) for text in texts]
         firsts = self._whole([pieces[0] for pieces in cut])
         if len(self.known) > PIECES_KEPT:
-            self.known.forget_the_newest(PIECES_KEPT // 2)
-        ids = [[first, *map(self.known.__getitem__, islice(pieces, 1, None))] for first, pieces in zip(firsts, cut)]
-        new, self.known.asked = self.known.asked, {}
+            for piece in list(islice(self.known, PIECES_KEPT // 2, None)):  # common pieces came first
+                del self.known[piece]
+        new = set(chain.from_iterable(pieces[1:] for pieces in cut)).difference(self.known)
         if new:
             self._learn(new)
-            for piece, empty in new.items():
-                empty += self.known[piece]
-        return [np.frombuffer(b"".join(parts), self.dtype) for parts in ids]
+        return [np.frombuffer(b"".join([first, *map(self.known.__getitem__, pieces[1:])]), self.dtype)
+                for first, pieces in zip(firsts, cut)]
 
 
 @lru_cache(maxsize=1)

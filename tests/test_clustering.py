@@ -70,19 +70,29 @@ def test_dbscan_equals_brute_force(spark):
         assert {i: got[i] for i in idx} == want
 
 
-def test_agglomerative_exact_for_small_sets(spark):
+def _linkage_labels(df, **options):
+    return {r["id"]: r["cluster"] for r in agglomerative(df, "id", "g", ["x", "y"], 3, **options).collect()}
+
+
+def test_agglomerative_equals_brute_force(spark):
     pts, df = _blobs(spark, seed=2, n=60)
-    labels, report = agglomerative(df, "id", "g", ["x", "y"], 3)
-    got = {r["id"]: r["cluster"] for r in labels.collect()}
-    assert not any(r["approximate"] for r in report.collect())
+    got = _linkage_labels(df)
     for g in (0, 1):
         idx = [i for i in range(len(pts)) if i % 2 == g]
-        want = brute.centroid_linkage(idx, pts[idx], 3)
-        assert {i: got[i] for i in idx} == want
+        assert {i: got[i] for i in idx} == brute.centroid_linkage(idx, pts[idx], 3)
 
 
-def test_agglomerative_reports_approximation_for_large_sets(spark):
-    pts, df = _blobs(spark, seed=2, n=60)
-    labels, report = agglomerative(df.withColumn("g", F.lit(0)), "id", "g", ["x", "y"], 3, max_summaries=16)
-    assert report.collect()[0]["approximate"]
-    assert labels.count() == 60
+def test_agglomerative_merges_neighbourhoods_apart_without_changing_the_result(spark):
+    pts, df = _blobs(spark, seed=6, n=150)
+    df = df.withColumn("g", F.lit(0))
+    want = brute.centroid_linkage(list(range(150)), pts, 3)
+    assert _linkage_labels(df) == want
+    assert _linkage_labels(df.repartition(5), task_rows=60) == want
+
+
+def test_agglomerative_with_fewer_distinct_points_than_clusters(spark):
+    rows = [(1, 0, 5.0), (2, 0, 5.0), (3, 0, 5.0), (4, 0, 5.0),  # the last copies stay alone
+            (5, 1, 1.0), (6, 1, 2.0), (7, 1, 1.0), (8, 1, 2.0), (9, 2, 3.0), (10, 2, 3.0)]
+    df = spark.createDataFrame(rows, "id long, g int, x double").withColumn("y", F.lit(0.0))
+    assert _linkage_labels(df) == {1: 0, 2: 0, 3: 1, 4: 2, 5: 0, 7: 0, 6: 1, 8: 2, 9: 0, 10: 1}
+    assert _linkage_labels(df.where("id < 0")) == {}

@@ -108,7 +108,7 @@ def gini_of_share(p: Column) -> Column:
 
 
 def roc_auc(df: DataFrame, group_cols: Sequence[str], score: str, label: str,
-            decimals: int = 10, n_buckets: int = 64) -> DataFrame:
+            decimals: int = 10) -> DataFrame:
     """ROC AUC per group with ties counted as half.
 
     Scores are rounded half-to-even to ``decimals`` places; over equal-score
@@ -122,7 +122,7 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str], score: str, label: str,
                 .groupBy(*group_cols, "_s")
                 .agg(F.count_if(F.col(label) == 1).alias("_pos"),
                      F.count_if(F.col(label) == 0).alias("_neg")))
-    scanned = prefix_sums(by_score, group_cols, "_s", ["_pos"], descending=True, n_buckets=n_buckets)
+    scanned = prefix_sums(by_score, group_cols, "_s", ["_pos"], descending=True)
     term = F.col("_neg") * (F.col("before__pos") + F.col("_pos") / 2.0)
     out = scanned.groupBy(*group_cols).agg(
         F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum(term).alias("_num"))

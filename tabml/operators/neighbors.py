@@ -1,12 +1,14 @@
 """Distance joins: exact k nearest neighbours, radius pairs, closest pairs and nearest centres.
 
 Exact kNN compares every query with every training row, so it is planned as
-a blocked join: queries and training rows are hashed into blocks of at most
+a blocked join: queries and training rows are hashed into blocks of about
 ``block_rows`` rows, each (query block, training block) pair meets in one
 ``cogroup().applyInPandas`` task, and the task keeps only the k best
 candidates per query and metric.  A window over (metric, group, query) then
 merges the per-block candidates.  No pair of rows is ever written out, and
-no task holds more than two blocks.
+no task holds more than two blocks.  Blocks are large, because every row is
+sent once to each block of the other side; memory for distances is bounded by
+itself (see :mod:`tabml.functions.nearest`).
 
 Radius joins and closest pairs on low-dimensional points use a grid: cells
 of width eps (or a per-set width) on every coordinate, an equi-join between
@@ -26,46 +28,30 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabml.functions.distance import METRICS, block_distances, check_metric, distance_expr, squared_euclidean_expr
+from tabml.functions.distance import METRICS, check_metric, distance_expr, squared_euclidean_expr
+from tabml.functions.nearest import nearest_rows
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 131_072
+LEAST_BLOCK_ROWS = 1024
+TASKS = 48  # a small join is still shared among so many tasks, where it has the rows
 BROADCAST_ROW_LIMIT = 1_000_000
-QUERY_CHUNK_CELLS = 4_000_000
 
 
-def _blocks(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
-
-
-def _top_k_fn(metrics: Sequence[str], k: int, group_cols: Sequence[str], extra_cols: Sequence[str]):
+def _nearest_fn(metrics: Sequence[str], k: int, group_cols: Sequence[str], extra_cols: Sequence[str]):
+    """Per query and sample of a block pair, the training rows that fill its ``k`` slots, with how many each fills."""
     def run(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         if q.empty or t.empty:
-            return pd.DataFrame(columns=["_metric", *group_cols, "_qid", "_tid", "_copy", "_dist", *extra_cols])
-        t = t.sort_values(["_tid", "_copy"], kind="mergesort").reset_index(drop=True)
-        tx = np.stack(t["_x"].to_numpy()).astype(float)
-        qx = np.stack(q["_x"].to_numpy()).astype(float)
-        d = tx.shape[1]
-        chunk = max(1, QUERY_CHUNK_CELLS // max(1, len(t) * d))
-        kk = min(k, len(t))
+            return pd.DataFrame(columns=["_metric", *group_cols, "_sample", "_qid", "_tid", "_slots", "_dist", *extra_cols])
+        t = t.sort_values("_tid", kind="mergesort").reset_index(drop=True)
+        points, queries = (np.stack(side["_x"].to_numpy()).astype(float) for side in (t, q))
+        draws, asked = np.stack(t["_w"].to_numpy()), np.stack(q["_asked"].to_numpy()).astype(bool)
         out = []
         for metric in metrics:
-            for start in range(0, len(q), chunk):
-                dist = block_distances(qx[start:start + chunk], tx, metric)
-                order = np.argsort(np.where(np.isnan(dist), np.inf, dist), axis=1, kind="stable")[:, :kk]
-                rows = np.repeat(np.arange(start, min(start + chunk, len(q))), kk)
-                cols = order.reshape(-1)
-                vals = dist[rows - start, cols]
-                keep = ~np.isnan(vals)
-                part = {"_metric": metric}
-                for g in group_cols:
-                    part[g] = q[g].to_numpy()[rows[keep]]
-                part["_qid"] = q["_qid"].to_numpy()[rows[keep]]
-                part["_tid"] = t["_tid"].to_numpy()[cols[keep]]
-                part["_copy"] = t["_copy"].to_numpy()[cols[keep]]
-                part["_dist"] = vals[keep]
-                for e in extra_cols:
-                    part[e] = t[e].to_numpy()[cols[keep]]
-                out.append(pd.DataFrame(part))
+            for rows, cols, samples, slots, distances in nearest_rows(queries, points, metric, k, draws, asked):
+                out.append(pd.DataFrame(
+                    {"_metric": metric, **{g: q[g].to_numpy()[rows] for g in group_cols}, "_sample": samples,
+                     "_qid": q["_qid"].to_numpy()[rows], "_tid": t["_tid"].to_numpy()[cols], "_slots": slots,
+                     "_dist": distances, **{e: t[e].to_numpy()[cols] for e in extra_cols}}))
         return pd.concat(out, ignore_index=True)
     return run
 
@@ -73,8 +59,9 @@ def _top_k_fn(metrics: Sequence[str], k: int, group_cols: Sequence[str], extra_c
 def knn_join(queries: DataFrame, train: DataFrame, query_id: str, train_id: str,
              features: Sequence[str], k: int, metrics: Sequence[str] = ("euclidean",),
              group_cols: Sequence[str] = (), train_cols: Sequence[str] = (),
-             weight_col: str | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Exact k nearest training rows per query (and per metric and group).
+             weight_col: str | None = None, block_rows: int = BLOCK_ROWS,
+             samples_col: str | None = None, asked_col: str | None = None, skip_missing: bool = False) -> DataFrame:
+    """Exact k nearest training rows per query (and per metric, group and sample).
 
     Returns (metric, *group_cols, query_id, rank, train_id, distance, *train_cols).
     Equal distances go to the lower training id.  A query may match itself
@@ -82,41 +69,62 @@ def knn_join(queries: DataFrame, train: DataFrame, query_id: str, train_id: str,
     makes a training row fill that many neighbour slots, as a row drawn
     several times by a bootstrap does.  Rows with a null feature take no
     part.  Cosine neighbours of or at a zero vector do not exist.
+
+    ``samples_col`` holds an array with such a weight for each of several
+    samples of the training rows (0: not drawn).  All samples share one
+    comparison, and the result tells them apart by a column ``sample``, the
+    position in the array.  ``asked_col``, an array of booleans of the queries,
+    says which samples a query is compared with; by default all.
+
+    With ``skip_missing`` a query is compared by the features that it has (Euclidean distance only).
     """
     metrics = [check_metric(m) for m in metrics]
     if k < 1:
         raise ValueError("k must be at least 1")
+    if skip_missing and metrics != ["euclidean"]:
+        raise ValueError("missing features can only be skipped under Euclidean distance")
     group_cols = list(group_cols)
     train_cols = list(train_cols)
     feats = [F.col(f).cast("double") for f in features]
-    ok_q = F.lit(True)
+    complete = F.lit(True)
     for f in features:
-        ok_q = ok_q & F.col(f).isNotNull()
-    q = queries.where(ok_q).select(*group_cols, F.col(query_id).alias("_qid"), F.array(*feats).alias("_x"))
-    t = train.where(ok_q).select(*group_cols, F.col(train_id).alias("_tid"), F.array(*feats).alias("_x"),
-                                 *train_cols,
-                                 *([F.col(weight_col).cast("int").alias("_w")] if weight_col else []))
-    if weight_col:
-        t = t.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_w")))).drop("_w")
+        complete = complete & F.col(f).isNotNull()
+    if samples_col:
+        weights = F.col(samples_col).cast("array<int>")
     else:
-        t = t.withColumn("_copy", F.lit(1))
-    nq_blocks = _blocks(q.count(), block_rows)
-    nt_blocks = _blocks(t.count(), block_rows)
+        weights = F.array(F.col(weight_col).cast("int") if weight_col else F.lit(1))
+    asked = F.col(asked_col) if asked_col else F.array(F.lit(True))
+    known = [F.coalesce(f, F.lit(float("nan"))) for f in feats] if skip_missing else feats
+    q = (queries if skip_missing else queries.where(complete)).select(
+        *group_cols, F.col(query_id).alias("_qid"), F.array(*known).alias("_x"), asked.alias("_asked"))
+    t = (train.where(complete).select(*group_cols, F.col(train_id).alias("_tid"), F.array(*feats).alias("_x"),
+                                      weights.alias("_w"), *train_cols).where(F.exists("_w", lambda w: w > 0)))
+    n_queries = q.count()
+    nt_blocks = max(1, math.ceil(t.count() / block_rows))
+    nq_blocks = max(1, math.ceil(4 * n_queries / block_rows),
+                    min(math.ceil(TASKS / nt_blocks), math.ceil(n_queries / LEAST_BLOCK_ROWS)))
     q = (q.withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.lit(nq_blocks)).cast("int"))
          .withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(nt_blocks - 1)))))
-    t = (t.withColumn("_tb", F.pmod(F.xxhash64("_tid", "_copy"), F.lit(nt_blocks)).cast("int"))
+    t = (t.withColumn("_tb", F.pmod(F.xxhash64("_tid"), F.lit(nt_blocks)).cast("int"))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(nq_blocks - 1)))))
     keys = ["_qb", "_tb", *group_cols]
     t_schema = {f.name: f.dataType.simpleString() for f in t.schema.fields}
     q_schema = {f.name: f.dataType.simpleString() for f in q.schema.fields}
     schema = ", ".join(["_metric string"] + [f"{g} {q_schema[g]}" for g in group_cols]
-                       + [f"_qid {q_schema['_qid']}", f"_tid {t_schema['_tid']}", "_copy int", "_dist double"]
+                       + [f"_sample int, _qid {q_schema['_qid']}, _tid {t_schema['_tid']}, _slots int, _dist double"]
                        + [f"{c} {t_schema[c]}" for c in train_cols])
     cand = (q.groupBy(*keys).cogroup(t.groupBy(*keys))
-            .applyInPandas(_top_k_fn(metrics, k, group_cols, train_cols), schema))
-    w = Window.partitionBy("_metric", *group_cols, "_qid").orderBy("_dist", "_tid", "_copy")
-    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(F.col("_metric").alias("metric"), *group_cols, F.col("_qid").alias(query_id),
+            .applyInPandas(_nearest_fn(metrics, k, group_cols, train_cols), schema))
+    w = Window.partitionBy("_metric", *group_cols, "_sample", "_qid").orderBy("_dist", "_tid")
+    if samples_col or weight_col:
+        last = F.sum("_slots").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+        ranked = (cand.withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_slots") + 1)
+                  .where(F.col("_first") <= k)
+                  .withColumn("rank", F.explode(F.sequence("_first", F.least("_last", F.lit(k))))))
+    else:
+        ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select(F.col("_metric").alias("metric"), *group_cols,
+                         *([F.col("_sample").alias("sample")] if samples_col else []), F.col("_qid").alias(query_id),
                          F.col("rank").cast("int"), F.col("_tid").alias(train_id),
                          F.col("_dist").alias("distance"), *train_cols)
 

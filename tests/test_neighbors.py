@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabml.functions import nearest
+from tabml.functions.distance import block_distances
 from tabml.operators.neighbors import closest_pairs, knn_join, radius_pairs, weighted_vote
 from tests import brute
 
@@ -85,3 +87,39 @@ def test_closest_pairs_equal_brute_force(spark):
         idx = [i for i in range(len(pts)) if i % 2 == g]
         best = min((d[i, j], i, j) for i in idx for j in idx if i < j)
         assert got[g] == (best[1], best[2])
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "chebyshev", "cosine"])
+def test_only_near_rows_are_measured_exactly(monkeypatch, metric):
+    rng = np.random.default_rng(4)
+    points, queries = rng.normal(size=(5000, 6)) + 40, rng.normal(size=(60, 6)) + 40
+    points[100:900] = points[7]
+    points[3, 2], points[4], queries[5, 1] = np.inf, 1e20, 1e17
+    measured, exactly = [], nearest.pair_distances
+    monkeypatch.setattr(nearest, "pair_distances", lambda a, b, m: measured.append(len(a)) or exactly(a, b, m))
+    found = {}
+    for part in nearest.nearest_rows(queries, points, metric, 3, np.ones((5000, 1), int), np.ones((60, 1), bool)):
+        for query, point, _, slots, distance in zip(*part):
+            found.setdefault(query, []).extend([(distance, point)] * slots)
+    with np.errstate(all="ignore"):
+        wanted = block_distances(queries, points, metric)
+    for i, row in enumerate(wanted):
+        assert np.allclose([d for d, _ in sorted(found[i])[:3]], np.sort(row)[:3], rtol=1e-9, atol=1e-13)
+    assert sum(measured) < 60 * 5000 / 4
+
+
+def test_samples_share_one_comparison(spark):
+    train = spark.createDataFrame([(1, 1.0, [1, 0]), (2, 2.0, [2, 1]), (3, 3.0, [0, 1]), (4, 4.0, [1, 3]), (5, 0.0, [0, 0])],
+                                  "tid long, c0 double, w array<int>")
+    queries = spark.createDataFrame([(10, 0.0, [True, True]), (11, 9.0, [False, True])], "id long, c0 double, ask array<boolean>")
+    got = knn_join(queries, train, "id", "tid", ["c0"], 3, samples_col="w", asked_col="ask").collect()
+    assert sorted((r["id"], r["sample"], r["rank"], r["tid"]) for r in got) == [
+        (10, 0, 1, 1), (10, 0, 2, 2), (10, 0, 3, 2), (10, 1, 1, 2), (10, 1, 2, 3), (10, 1, 3, 4),
+        (11, 1, 1, 4), (11, 1, 2, 4), (11, 1, 3, 4)]
+
+
+def test_missing_features_are_skipped(spark):
+    train = spark.createDataFrame([(1, 0.0, 9.0), (2, 5.0, 1.0), (3, 6.0, 6.0)], "tid long, a double, b double")
+    queries = spark.createDataFrame([(10, 0.0, None), (11, None, 2.0), (12, 6.0, 5.0)], "id long, a double, b double")
+    got = knn_join(queries, train, "id", "tid", ["a", "b"], 1, skip_missing=True).collect()
+    assert {r["id"]: (r["tid"], r["distance"]) for r in got} == {10: (1, 0.0), 11: (2, 1.0), 12: (3, 1.0)}

@@ -191,16 +191,13 @@ def knn_bagged_classifier(spark: SparkSession, base_dir: str, members: int = 10,
     """
     rows = usable_vectors(spark, base_dir, need_label=True)
     train = rows.where(~is_validation())
-    every = F.array(*[F.lit(m) for m in range(members)])
     draws = bootstrap_weights(spark, train.select("row_id"), "row_id", list(range(members)), 1.0, 42,
                               purpose="bagging_rows")
-    drawn_by = draws.groupBy("row_id").agg(F.collect_set("member").alias("drawn_by"))
-    queries = (rows.join(drawn_by, "row_id", "left")
-               .withColumn("member", F.explode(F.when(F.col("drawn_by").isNull(), every)
-                                               .otherwise(F.array_except(every, "drawn_by")))))
-    near = knn_join(queries, train.join(draws, "row_id").withColumnRenamed("row_id", "train_id"), "row_id", "train_id",
-                    vector_cols(), k, group_cols=["member"], train_cols=["label"], weight_col="weight")
-    ones = near.groupBy("row_id", "member").agg(F.sum("label").alias("ones"), F.count(F.lit(1)).alias("n"))
+    drawn = bootstrap_weight_array(rows, draws, "row_id", list(range(members)))
+    queries = drawn.withColumn("asked", F.transform("_wv", lambda times: times == 0)).where(F.exists("asked", lambda a: a))
+    near = knn_join(queries, drawn.where(~is_validation()).withColumnRenamed("row_id", "train_id"), "row_id", "train_id",
+                    vector_cols(), k, train_cols=["label"], samples_col="_wv", asked_col="asked")
+    ones = near.groupBy("row_id", "sample").agg(F.sum("label").alias("ones"), F.count(F.lit(1)).alias("n"))
     p_mean = F.sum("ones") / F.sum("n")
     path = output_path(spark, out_dir, "bagged_neighbours")
     ones.groupBy("row_id").agg(p_mean.alias("p_mean"), (p_mean > 0.5).cast("int").alias("prediction"),

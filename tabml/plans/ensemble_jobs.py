@@ -217,11 +217,11 @@ def bagging_knn_regressor(spark: SparkSession, base_dir: str, members: int = 10,
     queries = rows.where(is_validation())
     draws = bootstrap_weights(spark, train.select("row_id"), "row_id", list(range(members)), 0.5, 42,
                               purpose="bagging_rows")
-    drawn = train.join(draws, "row_id").withColumnRenamed("row_id", "train_id")
-    q = queries.withColumn("member", F.explode(F.array(*[F.lit(m) for m in range(members)])))
-    nb = knn_join(q, drawn, "row_id", "train_id", CLINIC_FEATURES, k, group_cols=["member"],
-                  train_cols=["target"], weight_col="weight")
-    per_member = nb.groupBy("member", "row_id").agg(F.avg("target").alias("p"))
+    drawn = bootstrap_weight_array(train, draws, "row_id", list(range(members))).withColumnRenamed("row_id", "train_id")
+    queries = queries.withColumn("asked", F.array_repeat(F.lit(True), members))
+    nb = knn_join(queries, drawn, "row_id", "train_id", CLINIC_FEATURES, k, train_cols=["target"],
+                  samples_col="_wv", asked_col="asked")
+    per_member = nb.groupBy("sample", "row_id").agg(F.avg("target").alias("p"))
     return per_member.groupBy("row_id").agg(F.avg("p").alias("prediction"))
 
 

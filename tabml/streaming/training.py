@@ -2,7 +2,8 @@
 
 The stream's state holds the newest delivery of every row.  When a later one
 arrives, the row's old values are taken out of the training sums and the new ones
-are added, so a micro-batch costs what it holds, however large the table has grown.
+are added, so a micro-batch reads none of the table again.  Rows share their state in
+small groups: a delivery costs its group's rows, and a call serves many deliveries.
 The sums of each batch build on those of the batch before it and replace what an
 interrupted attempt wrote, so a restart neither loses nor repeats a delivery.
 """
@@ -25,19 +26,31 @@ from tabml.streaming.runner import drain, file_stream
 
 VALUES = [*OBS_FEATURES, "y"]
 _NUMBERS = ", ".join(f"{c} double" for c in VALUES)
+_DELIVERY = np.dtype([("row_id", "i8"), ("arrived", "i8"), ("usable", "?"), ("values", "f8", len(VALUES))])
+#: Rows share their state in so many groups, as a Python call for every row costs far more than the row.
+STATE_GROUPS = 32_768
 
 
 def _replace_earlier(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The newest delivery of a row with weight 1, and with weight -1 the one it replaces."""
-    newest = stored = state.get if state.exists else None
-    for pdf in batches:
-        row = pdf.loc[pdf["arrived"].idxmax()]
-        if newest is None or row["arrived"] > newest[0]:
-            newest = (int(row["arrived"]), bool(row["usable"]), *[float(row[c]) for c in VALUES])
-    if newest is not stored:
-        state.update(newest)
-        changes = [(sign, *row[2:]) for sign, row in ((-1.0, stored), (1.0, newest)) if row is not None and row[1]]
-        yield pd.DataFrame(changes, columns=["sign", *VALUES], dtype=float)
+    """The newest delivery of each row with weight 1, and with weight -1 the one that it replaces."""
+    stored = np.frombuffer(state.get[0] if state.exists else b"", dtype=_DELIVERY)
+    arrived = pd.concat(list(batches), ignore_index=True)
+    fresh = np.empty(len(arrived), dtype=_DELIVERY)
+    for column in ("row_id", "arrived", "usable"):
+        fresh[column] = arrived[column]
+    fresh["values"] = arrived[VALUES]
+    known = np.concatenate([stored, fresh])
+    order = np.lexsort((np.arange(len(known)), -known["arrived"], known["row_id"]))
+    ids = known["row_id"][order]
+    newest = np.zeros(len(known), dtype=bool)
+    newest[order[np.r_[True, ids[1:] != ids[:-1]]]] = True
+    is_stored = np.arange(len(known)) < len(stored)
+    if (newest & ~is_stored).any():
+        state.update((known[newest].tobytes(),))
+        changed = known["usable"] & (newest != is_stored)
+        changes = pd.DataFrame(known["values"][changed], columns=VALUES)
+        changes.insert(0, "sign", np.where(newest[changed], 1.0, -1.0))
+        yield changes
 
 
 def stream_linear_training(spark: SparkSession, source: str, table: str, checkpoint: str, n_iter: int = 100,
@@ -49,11 +62,11 @@ def stream_linear_training(spark: SparkSession, source: str, table: str, checkpo
     """
     deliveries = file_stream(spark, source, max_files_per_trigger).where(~is_validation())
     usable = deliveries.withColumn("usable", finite_all(VALUES))
-    prepared = clipped(usable).select("row_id", F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("arrived"), "usable",
-                                      *[F.when(F.col("usable"), F.col(c)).otherwise(0.0).alias(c) for c in VALUES])
-    changes = prepared.groupBy("row_id").applyInPandasWithState(
-        _replace_earlier, f"sign double, {_NUMBERS}", f"arrived long, usable boolean, {_NUMBERS}", "update",
-        GroupStateTimeout.NoTimeout)
+    prepared = clipped(usable).select(F.pmod(F.xxhash64("row_id"), F.lit(STATE_GROUPS)).alias("part"),
+                                      F.col("row_id").cast("long").alias("row_id"), F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("arrived"),
+                                      "usable", *[F.when(F.col("usable"), F.col(c)).otherwise(0.0).alias(c) for c in VALUES])
+    changes = prepared.groupBy("part").applyInPandasWithState(
+        _replace_earlier, f"sign double, {_NUMBERS}", "deliveries binary", "update", GroupStateTimeout.NoTimeout)
     width = len(OBS_FEATURES) + 1
 
     def learn(batch: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tabml.operators.agglomerative import agglomerative
+from tabml.operators.agglomerative import _Merger, agglomerative
 from tabml.operators.components import connected_components
 from tabml.operators.dbscan import dbscan
 from tabml.operators.kmeans import KMeans
@@ -96,3 +96,13 @@ def test_agglomerative_with_fewer_distinct_points_than_clusters(spark):
     df = spark.createDataFrame(rows, "id long, g int, x double").withColumn("y", F.lit(0.0))
     assert _linkage_labels(df) == {1: 0, 2: 0, 3: 1, 4: 2, 5: 0, 7: 0, 6: 1, 8: 2, 9: 0, 10: 1}
     assert _linkage_labels(df.where("id < 0")) == {}
+
+
+def test_clusters_merge_alike_by_coordinate_and_by_pair():
+    means = np.random.default_rng(3).integers(0, 9, size=(60, 3)).astype(float)
+    merger = _Merger(means, np.ones(60), "euclidean")
+    for _ in range(57):
+        i = merger.merge_closest()
+        want = np.where(merger.alive, np.sqrt(((merger.means - merger.means[i]) ** 2).sum(axis=1)), np.inf)
+        assert np.array_equal(merger._row(i, 0, 60), want)
+    assert merger.alive.sum() == 3

@@ -70,6 +70,33 @@ def test_dbscan_equals_brute_force(spark):
         assert {i: got[i] for i in idx} == want
 
 
+def test_dbscan_in_three_dimensions_with_dense_and_thin_places(spark):
+    rng = np.random.default_rng(11)
+    spread = rng.choice([0.3, 1.0, 4.0], size=400)
+    pts = np.round(rng.integers(0, 3, size=(400, 3)) * 3 + rng.normal(size=(400, 3)) * spread[:, None], 1)
+    df = spark.createDataFrame([(i, 0, *map(float, p)) for i, p in enumerate(pts)], "id long, g int, x double, y double, z double")
+    for eps in (0.5, 1.0, 2.0):
+        got = {r["id"]: (r["cluster"], r["role"]) for r in dbscan(df, "id", "g", ["x", "y", "z"], eps, 3).labels.collect()}
+        assert got == brute.dbscan(list(range(400)), pts, eps, 3)
+
+
+def test_dbscan_links_dense_places_that_only_touch_inside(spark):
+    # the outermost points of both squares lie too far apart, two points between them do not
+    left = [(-0.65, y) for y in (0.02, 0.68)] + [(-0.02, -0.3), (-0.7, 0.3), (-0.01, 0.3)]
+    far = [(x + 1.3, y) for x, y in left[:2]] + [(0.95, 0.3), (1.4, 0.3), (1.39, 0.4)]
+    pts = np.array(left + far)
+    df = spark.createDataFrame([(i, 0, *map(float, p)) for i, p in enumerate(pts)], "id long, g int, x double, y double")
+    got = {r["id"]: (r["cluster"], r["role"]) for r in dbscan(df, "id", "g", ["x", "y"], 1.0, 3).labels.collect()}
+    assert got == brute.dbscan(list(range(len(pts))), pts, 1.0, 3)
+
+
+def test_dbscan_labels_crowded_points_without_their_pairs(spark):
+    n = 200_000  # 40 billion ordered pairs of neighbours
+    df = spark.range(n).selectExpr("id", "0 AS g", "(id % 1000) / 2000 AS x", "floor(id / 1000) / 1000 AS y")
+    labels = dbscan(df, "id", "g", ["x", "y"], 1.0, 3).labels
+    assert labels.where("cluster = 1 AND role = 'core'").count() == n
+
+
 def _linkage_labels(df, **options):
     return {r["id"]: r["cluster"] for r in agglomerative(df, "id", "g", ["x", "y"], 3, **options).collect()}
 

@@ -97,6 +97,13 @@ def test_dbscan_labels_crowded_points_without_their_pairs(spark):
     assert labels.where("cluster = 1 AND role = 'core'").count() == n
 
 
+def test_dbscan_pairs_each_two_neighbours_once(spark):
+    pts, df = _blobs(spark, seed=4, n=90)
+    got = [(min(r["src"], r["dst"]), max(r["src"], r["dst"])) for r in dbscan(df, "id", "g", ["x", "y"], 0.6, 3).edges.collect()]
+    want = [(i, j) for j in range(90) for i in range(j % 2, j, 2) if np.sqrt(((pts[i] - pts[j]) ** 2).sum()) < 0.6]
+    assert sorted(got) == sorted(want)
+
+
 def _linkage_labels(df, **options):
     return {r["id"]: r["cluster"] for r in agglomerative(df, "id", "g", ["x", "y"], 3, **options).collect()}
 

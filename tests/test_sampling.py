@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from tabml.functions.hashing import quick_hash52
 from tabml.operators.sampling import RowSample, bootstrap_weights, sample_features, sample_rows
 
 
@@ -56,3 +58,12 @@ def test_sample_features_keeps_column_order():
         assert len(fs) == 7 and len(set(fs)) == 7
         assert fs == [f for f in feats if f in fs]
     assert len({tuple(v) for v in picks.values()}) > 1
+
+
+def test_quick_draws_are_exact_in_size_and_new_for_every_member(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "row_id")
+    sample = RowSample(rows, "row_id", list(range(30)), 0.1, hashed=quick_hash52)
+    drawn = np.array([r[0] for r in rows.orderBy("row_id").select(sample.weight_array()).collect()])
+    assert (drawn.sum(axis=0) == 500).all()
+    both = drawn.T @ drawn - 500 * np.eye(30)
+    assert both.max() < 100 and abs(both.sum() / (30 * 29) - 50) < 3

@@ -92,7 +92,9 @@ def forest_oob_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forest_importance_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """(feature, importance, rank) of a ten-tree regression forest on current observations."""
-    rows = clipped(regression_observations(spark, base_dir))
+    path = output_path(spark, None, "forest_rows")
+    clipped(regression_observations(spark, base_dir)).select("row_id", *OBS_FEATURES, "y").write.parquet(path)
+    rows = spark.read.parquet(path)
     forest = RandomForest("variance", n_estimators=10, max_features=0.5, max_samples=0.5, max_depth=5,
                           max_leafs=20, bins=16, seed=42)
     model, _ = forest.fit(rows, "row_id", OBS_FEATURES, "y")

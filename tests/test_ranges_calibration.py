@@ -74,3 +74,9 @@ def test_prediction_ranges_match_sql(spark, small, odd):
 def test_source_drift_matches_sql(spark, tiny, odd):
     for folder in (tiny, odd):
         assert assert_matches(drift.source_drift(spark, folder), drift.SOURCE_DRIFT_SQL, folder) > 0
+
+
+def test_source_drift_counts_on_from_range_to_range(spark, tiny):
+    keys = ["source_id", "feature"]
+    whole, parts = (drift.source_drift(spark, tiny, n).toPandas().sort_values(keys, ignore_index=True) for n in (10**6, 50))
+    assert len(whole) > 0 and whole.equals(parts)

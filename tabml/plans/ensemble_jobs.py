@@ -239,14 +239,16 @@ def bagging_logistic_job(spark: SparkSession, base_dir: str, members: int = 10,
     train = rows.where(~is_validation())
     draws = bootstrap_weights(spark, train.select("row_id"), "row_id", list(range(members)), 1.0, 42,
                               purpose="bagging_rows")
-    models = LogisticRegressionGD(n_iter=10, learning_rate=0.1).fit_groups(
-        train.join(draws, "row_id"), OBS_FEATURES, "label", "member", "weight")
+    drawn_path = output_path(spark, None, "bagging_draws")
+    bootstrap_weight_array(train, draws, "row_id", list(range(members))).write.parquet(drawn_path)
+    drawn = spark.read.parquet(drawn_path)
+    models = LogisticRegressionGD(n_iter=10, learning_rate=0.1).fit_samples(drawn, OBS_FEATURES, "label", members)
     chances = F.array(*[models[m].probability() for m in range(members)])
     _write(spark.createDataFrame([(m, t, float(w)) for m in range(members) for t, w in zip(models[m].terms, models[m].weights)],
                                  "member int, term string, weight double"), spark, out_dir, "bagging_coefficients")
     total = lambda of: F.aggregate(of, F.lit(0.0), lambda a, b: a + b)
     missed = F.filter("p", lambda _, i: F.col("_wv")[i] == 0)
-    oob = (bootstrap_weight_array(train, draws, "row_id", list(range(members))).withColumn("p", chances)
+    oob = (drawn.withColumn("p", chances)
            .select("label", F.try_divide(total(missed), F.size(missed)).alias("p")).where("p is not null"))
     _write(classification_report(oob, "p", "label").where(F.col("metric") == metric), spark, out_dir, "bagging_oob_score")
     return (rows.where(is_validation()).select("row_id", chances.alias("p"))

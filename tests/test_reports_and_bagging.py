@@ -100,3 +100,16 @@ def test_grouped_logistic_models_count_weights_as_repeats(spark, small):
     for half, model in grouped.items():
         repeated = rows.where(F.col("half") == half).withColumn("i", F.explode(F.sequence(F.lit(1), times)))
         assert np.allclose(model.weights, trainer.fit(repeated, OBS_FEATURES, "label").weights)
+
+
+def test_models_of_samples_equal_models_of_the_repeated_rows(spark):
+    rng = np.random.default_rng(5)
+    x, times = rng.normal(size=(300, 2)), rng.integers(0, 4, size=(300, 3))
+    y = (x[:, 0] + rng.normal(size=300) > 0).astype(int)
+    rows = spark.createDataFrame([(*map(float, r), int(t), n.tolist()) for r, t, n in zip(x, y, times)], "a double, b double, y int, _wv array<int>")
+    models = LogisticRegressionGD(n_iter=5, learning_rate=0.3).fit_samples(rows.repartition(7), ["a", "b"], "y", 3)
+    for m, model in enumerate(models):
+        a, b, w = np.column_stack((np.ones(300), x)).repeat(times[:, m], axis=0), y.repeat(times[:, m]), np.ones(3)
+        for _ in range(5):
+            w = w - 0.3 * a.T @ (1 / (1 + np.exp(-a @ w)) - b) / len(a)
+        assert np.allclose(model.weights, w)

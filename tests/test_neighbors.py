@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions import nearest
 from tabml.functions.distance import block_distances
+from tabml.functions.nearest import _Bounds
 from tabml.operators.neighbors import closest_pairs, knn_join, radius_pairs, weighted_vote
 from tests import brute
 
@@ -123,3 +124,19 @@ def test_missing_features_are_skipped(spark):
     queries = spark.createDataFrame([(10, 0.0, None), (11, None, 2.0), (12, 6.0, 5.0)], "id long, a double, b double")
     got = knn_join(queries, train, "id", "tid", ["a", "b"], 1, skip_missing=True).collect()
     assert {r["id"]: (r["tid"], r["distance"]) for r in got} == {10: (1, 0.0), 11: (2, 1.0), 12: (3, 1.0)}
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "chebyshev", "cosine"])
+def test_bounds_never_hide_a_near_point(metric):
+    rng = np.random.default_rng(4)
+    points, queries = rng.normal(3, 2, (5000, 6)), rng.normal(3, 2, (40, 6))
+    points[::500] *= 1e4  # far outside the range of the others
+    bounds = _Bounds(points, metric)
+    least, rest = bounds.least(queries)
+    of_run = bounds.runs(np.arange(1, len(points) + 1)) - 1
+    for run, members in enumerate(of_run):
+        members = members[members >= 0]
+        if len(members):
+            nearest = block_distances(queries, points[members], metric).min(axis=1)
+            assert (least[:, run] <= bounds.limit(nearest, rest)).all()
+    assert sorted(of_run[of_run >= 0]) == list(range(len(points)))

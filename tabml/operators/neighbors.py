@@ -34,6 +34,8 @@ from tabml.functions.nearest import nearest_rows
 BLOCK_ROWS = 131_072
 LEAST_BLOCK_ROWS = 1024
 TASKS = 48  # a small join is still shared among so many tasks, where it has the rows
+TRAIN_BLOCKS, TRAIN_ROWS = 8, 16_384  # of them, so many divide the training rows, which else would all go to every task
+MAX_PARTITIONS = 2000
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
@@ -100,7 +102,8 @@ def knn_join(queries: DataFrame, train: DataFrame, query_id: str, train_id: str,
     t = (train.where(complete).select(*group_cols, F.col(train_id).alias("_tid"), F.array(*feats).alias("_x"),
                                       weights.alias("_w"), *train_cols).where(F.exists("_w", lambda w: w > 0)))
     n_queries = q.count()
-    nt_blocks = max(1, math.ceil(t.count() / block_rows))
+    n_train = t.count()
+    nt_blocks = max(1, math.ceil(n_train / block_rows), min(TRAIN_BLOCKS, n_train // TRAIN_ROWS))
     nq_blocks = max(1, math.ceil(4 * n_queries / block_rows),
                     min(math.ceil(TASKS / nt_blocks), math.ceil(n_queries / LEAST_BLOCK_ROWS)))
     q = (q.withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.lit(nq_blocks)).cast("int"))
@@ -113,7 +116,9 @@ def knn_join(queries: DataFrame, train: DataFrame, query_id: str, train_id: str,
     schema = ", ".join(["_metric string"] + [f"{g} {q_schema[g]}" for g in group_cols]
                        + [f"_sample int, _qid {q_schema['_qid']}, _tid {t_schema['_tid']}, _slots int, _dist double"]
                        + [f"{c} {t_schema[c]}" for c in train_cols])
-    cand = (q.groupBy(*keys).cogroup(t.groupBy(*keys))
+    # A given number of partitions keeps Spark from putting many blocks, small in bytes but long in work, in one task.
+    n_parts = min(MAX_PARTITIONS, 4 * nq_blocks * nt_blocks)
+    cand = (q.repartition(n_parts, *keys).groupBy(*keys).cogroup(t.repartition(n_parts, *keys).groupBy(*keys))
             .applyInPandas(_nearest_fn(metrics, k, group_cols, train_cols), schema))
     w = Window.partitionBy("_metric", *group_cols, "_sample", "_qid").orderBy("_dist", "_tid")
     if samples_col or weight_col:

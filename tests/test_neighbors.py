@@ -140,3 +140,9 @@ def test_bounds_never_hide_a_near_point(metric):
             nearest = block_distances(queries, points[members], metric).min(axis=1)
             assert (least[:, run] <= bounds.limit(nearest, rest)).all()
     assert sorted(of_run[of_run >= 0]) == list(range(len(points)))
+
+
+def test_blocks_of_neighbours_are_not_put_together_in_one_task(spark, capsys):
+    points = spark.range(60).selectExpr("id", "id % 7 * 1.0 AS x")
+    knn_join(points, points.withColumnRenamed("id", "t"), "id", "t", ["x"], 2, block_rows=20).explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2

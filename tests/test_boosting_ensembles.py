@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators.boosting import GradientBoosting
 from tabml.operators.ensembles import RandomForest
+from tabml.operators.trees import TreeGrower
 from tests import brute
 
 
@@ -118,3 +119,17 @@ def test_absolute_loss_boosting_job_matches_numpy(spark, small):
         fv = fv + 0.1 * np.array([value[_leaf(tree, r, CLINIC_FEATURES)] for r in xv])
     got = {r["row_id"]: r["prediction"] for r in ensemble_jobs.boost_absolute_fit(spark, small).collect()}
     assert np.allclose([got[r["row_id"]] for r in valid], fv)
+
+
+def test_boosting_keeps_only_the_rows_and_columns_that_a_tree_needs(spark, monkeypatch):
+    _, _, df = _frame(spark, seed=4)
+    seen, fit = [], TreeGrower.fit
+
+    def watched(self, rows, *args, **kwargs):
+        seen.append((set(rows.columns), rows.count()))
+        return fit(self, rows, *args, **kwargs)
+    monkeypatch.setattr(TreeGrower, "fit", watched)
+    GradientBoosting("squared", n_estimators=2, max_depth=2, bins=3).fit(df, ["a", "b"], "y")
+    assert seen[1][0] == {"_keys", "_t", "_r", "_wv"}
+    GradientBoosting("squared", n_estimators=1, max_depth=2, bins=3, max_samples=0.5).fit(df, ["a", "b"], "y")
+    assert seen[2][1] == round(df.count() / 2)

closest_pair: bound the distance first, then join only nearby points

Symptom: closest_pair shuffled 51 MB for 90,000 points, because the grid join copied every point to all 27 cells around it.
Evidence: One stage turned 90,000 rows into 2,430,000 and wrote 48 of the 51 MB; the join after it took most of the CPU time.
Fix: One pair per coarse cell gives an upper bound for each set; the radius join then looks only that far, in wider cells, so few points are copied. Where the bound is 0, only points that share their place are joined. The small table of per-set values is broadcast up to 100,000 sets, not a million.
Effect: at 1 GB of input CPU 991 -> 220 s, shuffle 0.68 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 151 -> 3 s, peak JVM execution memory of a task 271 -> 68 MB; at 6 GB of input CPU 2035 -> 314 s, shuffle 4.75 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 73 -> 5 s, peak JVM execution memory of a task 237 -> 70 MB; with hot keys, at 1 GB of input CPU 518 -> 223 s, shuffle 0.68 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 56 -> 3 s, peak JVM execution memory of a task 271 -> 68 MB.

@@ -11,7 +11,7 @@ sent once to each block of the other side; memory for distances is bounded by
 itself (see :mod:`tabml.functions.nearest`).
 
 Radius joins and closest pairs on low-dimensional points use a grid: cells
-of width eps (or a per-set width) on every coordinate, an equi-join between
+of width eps (or wider ones) on every coordinate, an equi-join between
 each cell and its 3^d neighbours, and an exact distance filter.  Two points
 closer than the width always sit in the same or adjacent cells, because no
 coordinate gap exceeds the Euclidean distance.
@@ -21,7 +21,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -36,7 +38,11 @@ LEAST_BLOCK_ROWS = 1024
 TASKS = 48  # a small join is still shared among so many tasks, where it has the rows
 TRAIN_BLOCKS, TRAIN_ROWS = 8, 16_384  # of them, so many divide the training rows, which else would all go to every task
 MAX_PARTITIONS = 2000
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 100_000  # a few MB
+CROWDED = 8  # cells are crowded when their rows meet so many times more rows than evenly spread ones would
+WIDE_CELL = 8  # cells of the join for closest pairs, in multiples of the distance looked for
+FINEST_CELL = 2.0 ** -50  # of the largest coordinate: doubles hardly tell narrower cells apart
+LEAST_REACH = 1e-150  # squares of smaller differences lose their digits or become 0
 
 
 def _nearest_fn(metrics: Sequence[str], k: int, group_cols: Sequence[str], extra_cols: Sequence[str]):
@@ -173,29 +179,37 @@ def coordinate_cols(dims: int) -> list[str]:
 
 
 def radius_pairs(points: DataFrame, id_col: str, group_cols: Sequence[str], coords: Sequence[str],
-                 eps, strict: bool = True, metric: str = "euclidean", once: bool = False) -> DataFrame:
+                 eps, strict: bool = True, metric: str = "euclidean", once: bool = False,
+                 cell: Column | None = None) -> DataFrame:
     """Ordered pairs (src, dst) of different rows in a group closer than eps, with distance.
 
     ``eps`` is a number or a column of ``points`` (a per-row cell width, equal
     within a group).  Both directions appear, or with ``once`` either of them.
     Cells of width eps on every coordinate; each point meets the 3^d cells around
-    its own, or with ``once`` those on one side of it.
+    its own, or with ``once`` those on one side of it.  ``cell``, a column like
+    ``eps`` and at least as large, makes the cells wider: a point is then copied
+    only to the cells that lie within eps of it, for most points none.
     """
     metric = check_metric(metric)
     if metric == "cosine":
         raise ValueError("grid radius joins need a coordinate metric")
     group_cols = list(group_cols)
     width = eps if isinstance(eps, Column) else F.lit(float(eps))
-    cells = [F.floor(F.col(c) / F.col("_width")).cast("long").alias(f"_c{i}") for i, c in enumerate(coords)]
+    side = F.col("_width" if cell is None else "_side")
+    cells = [F.floor(F.col(c) / side).cast("long").alias(f"_c{i}") for i, c in enumerate(coords)]
     base = points.select(F.col(id_col).alias("_id"), *group_cols, *[F.col(c).cast("double").alias(c) for c in coords],
-                         width.alias("_width"))
+                         width.alias("_width"), *([] if cell is None else [cell.alias("_side")]))
     base = base.select("*", *cells)
     own = (0,) * len(coords)
     offsets = [list(o) for o in product((-1, 0, 1), repeat=len(coords)) if not once or o >= own]
     shift = F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets]))
-    right = base.select(F.col("_id").alias("_dst"), *group_cols,
-                        *[F.col(c).alias(f"_r_{c}") for c in coords], *[f"_c{i}" for i in range(len(coords))],
-                        shift.alias("_off"))
+    right = base.select("*", shift.alias("_off"))
+    if cell is not None:
+        for i, c in enumerate(coords):
+            step = F.col("_off")[i]
+            right = right.where(F.floor((F.col(c) + step * F.col("_width")) / side) == F.col(f"_c{i}") + step)
+    right = right.select(F.col("_id").alias("_dst"), *group_cols,
+                         *[F.col(c).alias(f"_r_{c}") for c in coords], *[f"_c{i}" for i in range(len(coords))], "_off")
     right = right.select("_dst", *group_cols, *[f"_r_{c}" for c in coords],
                          (F.col("_off") == F.array(*map(F.lit, own))).alias("_same"),
                          *[(F.col(f"_c{i}") + F.col("_off")[i]).alias(f"_c{i}") for i in range(len(coords))])
@@ -208,48 +222,95 @@ def radius_pairs(points: DataFrame, id_col: str, group_cols: Sequence[str], coor
             .select(*group_cols, F.col("_id").alias("src"), F.col("_dst").alias("dst"), "distance"))
 
 
-def closest_pairs(points: DataFrame, id_col: str, group_col: str, coords: Sequence[str],
-                  start_factor: float = 0.25, growth: float = 4.0) -> DataFrame:
+def _even_width(extents: Sequence[float], cells: float) -> float:
+    """Side of the cubes of which about ``cells`` cover a box; sides of the box thinner than a cube do not count."""
+    wide = sorted((e for e in extents if e > 0), reverse=True) or [1.0]
+    while (width := math.prod(e / cells ** (1 / len(wide)) for e in wide) ** (1 / len(wide))) > wide[-1] and len(wide) > 1:
+        wide.pop()
+    return width
+
+
+def _with_group_values(points: DataFrame, group_col: str, names: Sequence[str], values: dict) -> DataFrame:
+    """The points of the groups in ``values``, each with the values of its group."""
+    table = points.sparkSession.createDataFrame([(g, *map(float, v)) for g, v in values.items()],
+                                                ", ".join([f"{group_col} int", *[f"{n} double" for n in names]]))
+    return points.join(F.broadcast(table) if len(values) <= BROADCAST_ROW_LIMIT else table, on=group_col)
+
+
+def _pair_per_cell(points: DataFrame, id_col: str, group_col: str, coords: Sequence[str], widths: dict) -> DataFrame:
+    """Per group, the least distance of one arbitrary pair per grid cell, and how many rows the cells' rows meet."""
+    cells = [F.floor(F.col(c) / F.col("_width")).alias(f"_c{i}") for i, c in enumerate(coords)]
+    drawn = F.xxhash64(id_col)
+    pairs = _with_group_values(points, group_col, ["_width"], {g: [w] for g, w in widths.items()}).groupBy(
+        group_col, *cells).agg(
+            F.count(F.lit(1)).cast("double").alias("_n"),
+            *[F.min_by(c, drawn).alias(f"_a{i}") for i, c in enumerate([id_col, *coords])],
+            *[F.max_by(c, drawn).alias(f"_b{i}") for i, c in enumerate([id_col, *coords])])
+    ends = [[F.col(f"_{end}{i + 1}") for i in range(len(coords))] for end in "ab"]
+    equal = reduce(and_, [a == b for a, b in zip(*ends)])
+    distance = F.when(equal, 0.0).otherwise(F.greatest(distance_expr(*ends), F.lit(LEAST_REACH)))
+    return pairs.where("_a0 != _b0").groupBy(group_col).agg(
+        F.min(distance).alias("_distance"), F.sum(F.col("_n") * F.col("_n")).alias("_meetings"))
+
+
+def _coincident(points: DataFrame, id_col: str, group_col: str, coords: Sequence[str]) -> DataFrame:
+    """Of the points of a group at one and the same place, those with the two lowest ids; no points that are alone."""
+    place = Window.partitionBy(group_col, *coords)
+    return (points.withColumn("_rank", F.dense_rank().over(place.orderBy(id_col))).where("_rank <= 2")
+            .withColumn("_ids", F.max("_rank").over(place)).where("_ids = 2").drop("_rank", "_ids"))
+
+
+def closest_pairs(points: DataFrame, id_col: str, group_col: str, coords: Sequence[str]) -> DataFrame:
     """Per group, the pair i < j of least Euclidean distance (ties: lowest i, then j).
 
-    Every pair closer than the cell width is found by the grid join, so once
-    a group has any pair within its width, its closest pair is among them.
-    The width starts near the mean spacing of the group (from its bounding
-    box and count) and grows geometrically for groups still without a pair,
-    until it spans the whole box: a group without one then has none.
+    The distance of any pair is a bound for the closest one.  One arbitrary pair
+    from each cell of a coarse grid gives a close bound, and needs no more than an
+    aggregate.  Where points crowd in few cells, a finer grid lowers the bound
+    further.  A radius join then finds the pairs within the bound; its cells are
+    wider than the bound, so that few points have to be copied to other cells.
+    Where the bound is 0, only points at the same place as another take part.
     """
-    spark = points.sparkSession
-    dims = len(coords)
-    stats = points.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[(F.max(c) - F.min(c)).alias(f"_e{i}") for i, c in enumerate(coords)]).collect()
-    widths, spans = {}, {}
+    known = points.where(F.col(group_col).isNotNull())
+    for c in coords:
+        known = known.where(F.col(c).isNotNull() & ~F.isnan(c))
+    stats = known.groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.min(c).alias(f"_lo{i}") for i, c in enumerate(coords)],
+        *[F.max(c).alias(f"_hi{i}") for i, c in enumerate(coords)]).where("_n > 1").collect()
+    bounds, widths, finest, crowded = {}, {}, {}, {}
     for r in stats:
-        if r["_n"] < 2:
+        group, n = r[group_col], r["_n"]
+        box = [(float(r[f"_lo{i}"]), float(r[f"_hi{i}"])) for i in range(len(coords))]
+        extents = [hi - lo for lo, hi in box]
+        bounds[group] = math.hypot(*extents)
+        if not math.isfinite(bounds[group]):
+            bounds[group] = widths[group] = finest[group] = math.inf
             continue
-        extents = [float(r[f"_e{i}"] or 0.0) for i in range(dims)]
-        span = max(extents) if max(extents) > 0 else 1.0
-        vol = 1.0
-        for e in extents:
-            vol *= e if e > 0 else span
-        widths[r[group_col]] = start_factor * (vol / r["_n"]) ** (1.0 / dims)
-        spans[r[group_col]] = span * dims
-    found = []
-    while widths:
-        wt = spark.createDataFrame([(g, float(w)) for g, w in widths.items()], f"{group_col} int, _width double")
-        wt = F.broadcast(wt) if len(widths) <= BROADCAST_ROW_LIMIT else wt
-        pts = points.join(wt, on=group_col, how="inner")
-        pairs = radius_pairs(pts, id_col, [group_col], coords, F.col("_width"), strict=False)
-        best = (pairs.where(F.col("src") < F.col("dst"))
-                .groupBy(group_col).agg(F.min(F.struct("distance", "src", "dst")).alias("_b"))
-                .select(group_col, F.col("_b.src").alias("id_i"), F.col("_b.dst").alias("id_j"),
-                        F.col("_b.distance").alias("distance"))
-                .collect())
-        for r in best:
-            found.append((r[group_col], r["id_i"], r["id_j"], r["distance"]))
-            widths.pop(r[group_col], None)
-        widths = {g: w * growth for g, w in widths.items() if w <= spans[g]}
-    return spark.createDataFrame(found, f"{group_col} int, id_i bigint, id_j bigint, distance double")
+        finest[group] = max(abs(v) for side in box for v in side) * FINEST_CELL
+        widths[group] = max(_even_width(extents, n ** 0.75), finest[group])
+        crowded[group] = CROWDED * n ** 1.25
+    refine = {g: widths[g] for g in crowded}
+    while refine:
+        found = _pair_per_cell(known, id_col, group_col, coords, refine).collect()
+        refine = {}
+        for r in found:
+            group = r[group_col]
+            bounds[group] = min(bounds[group], r["_distance"])
+            finer = bounds[group] / (2 * math.sqrt(len(coords)))  # two points of such a cell are closer than the bound
+            if r["_meetings"] > crowded[group] and finer > finest[group]:
+                refine[group] = widths[group] = finer
+    reach = {g: max(b * (1 + 1e-9), LEAST_REACH) for g, b in bounds.items()}
+    sizes = {g: (r, max(r, min(WIDE_CELL * r, widths[g]), finest[g])) for g, r in reach.items()}
+    apart, touching = ({g: s for g, s in sizes.items() if (bounds[g] == 0) == zero} for zero in (False, True))
+    near = _with_group_values(known, group_col, ["_reach", "_cell"], apart)
+    if touching:
+        near = near.unionByName(_coincident(_with_group_values(known, group_col, ["_reach", "_cell"], touching),
+                                            id_col, group_col, coords))
+    pairs = radius_pairs(near, id_col, [group_col], coords, F.col("_reach"), strict=False, once=True, cell=F.col("_cell"))
+    best = (pairs.where("src != dst")
+            .groupBy(group_col).agg(F.min(F.struct("distance", F.least("src", "dst").alias("id_i"),
+                                                   F.greatest("src", "dst").alias("id_j"))).alias("_b"))
+            .select(group_col, "_b.id_i", "_b.id_j", "_b.distance").collect())
+    return points.sparkSession.createDataFrame(best, f"{group_col} int, id_i bigint, id_j bigint, distance double")
 
 
 # ----------------------------------------------------------------- nearest centre

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tabml.functions import nearest
 from tabml.functions.distance import block_distances
 from tabml.functions.nearest import _Bounds
+from tabml.operators import neighbors
 from tabml.operators.neighbors import closest_pairs, knn_join, radius_pairs, weighted_vote
 from tests import brute
 
@@ -90,6 +93,74 @@ def test_closest_pairs_equal_brute_force(spark):
         assert got[g] == (best[1], best[2])
 
 
+def _closest(rows):
+    """Brute force: per group the least (distance, i, j) of rows with different ids."""
+    best = {}
+    for i, g, *p in rows:
+        for j, h, *q in rows:
+            if g is not None and g == h and i < j and None not in (*p, *q):
+                d = math.sqrt(sum((a - b) ** 2 for a, b in zip(p, q)))
+                if not math.isnan(d):
+                    best[g] = min(best.get(g, (math.inf, math.inf, math.inf)), (d, i, j))
+    return sorted((g, i, j, d) for g, (d, i, j) in best.items())
+
+
+def test_closest_pairs_of_odd_groups(spark):
+    rng = np.random.default_rng(8)
+
+    def group(g, points, ids=None):
+        return [(int(i), g, *map(float, p)) for i, p in zip(rng.permutation(len(points)) if ids is None else ids, points)]
+    crowd = rng.normal(size=(150, 3)) * 1e-3
+    rows = [*group(1, [*crowd, (1e9, 1e9, -1e9)]),  # crowded in one spot of a huge box
+            *group(2, [*crowd[:60], *[(5, 5, 5)] * 40, *[(6, 5, 5)] * 9]),  # places with many points
+            *group(3, np.repeat(crowd[:50], 2, axis=0), np.repeat(np.arange(50), 2)),  # every row twice
+            *group(4, [(x, 0, 0) for x in range(40)]), *group(5, [(1, 1, 1)]),
+            *group(6, [(1, 1, 1), (math.inf, 1, 1)]), *group(7, [*crowd[:20], (math.inf, 1, 1), (-math.inf, 1, 1)]),
+            *group(8, [*crowd[:20], (math.nan, 0, 0), (math.nan, 0, 0)]), *group(None, crowd[:5]),
+            *group(9, crowd[:5], [3] * 5), *group(10, [(0, 0, 0), (-0.0, 0, 0), (1, 0, 0)]),
+            *group(11, [(0, 0, 0), (1e-170, 0, 0), (1, 0, 0)]),
+            (7, 12, None, 1.0, 1.0), (8, 12, 1.0, 1.0, 1.0), (9, 12, 1.0, 1.0, 4.0), (6, 12, None, 1.0, 1.0)]
+    schema = "id long, g int, x double, y double, z double"
+    found = closest_pairs(spark.createDataFrame(rows, schema), "id", "g", ["x", "y", "z"])
+    assert sorted(map(tuple, found.collect())) == _closest(rows)
+    assert closest_pairs(spark.createDataFrame([], schema), "id", "g", ["x", "y", "z"]).collect() == []
+
+
+@pytest.mark.parametrize("piled", [0, 800])
+def test_closest_pairs_copy_and_compare_few_points(spark, monkeypatch, piled):
+    points = np.random.default_rng(2).normal(size=(4000, 3))
+    points[:piled] = 1.0
+    rows = spark.createDataFrame([(i, 1, *map(float, p)) for i, p in enumerate(points)],
+                                 "id long, g int, x double, y double, z double")
+    joined, join = [], neighbors.radius_pairs
+    monkeypatch.setattr(neighbors, "radius_pairs", lambda *a, **k: joined.append(join(*a, **k)) or joined[-1])
+
+    def shuffled(plan):
+        below = [plan.children().apply(i) for i in range(plan.children().size())]
+        own = plan.metrics().get("shuffleRecordsWritten")
+        return (own.get().value() if own.isDefined() else 0) + sum(map(shuffled, below))
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        closest_pairs(rows, "id", "g", ["x", "y", "z"])
+        assert sum(len(pairs.collect()) for pairs in joined) < 4000
+        assert sum(shuffled(pairs._jdf.queryExecution().executedPlan()) for pairs in joined) < 4 * 4000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_radius_pairs_are_the_same_in_wider_cells(spark):
+    _, df = _points(spark)
+    for once in (False, True):
+        near, wide = (sorted(map(tuple, radius_pairs(df, "id", ["g"], ["x", "y"], 1.0, once=once, cell=cell)
+                                 .select(F.least("src", "dst"), F.greatest("src", "dst"), "distance").collect()))
+                      for cell in (None, F.lit(2.5)))
+        assert near == wide
+
+
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan", "chebyshev", "cosine"])
 def test_only_near_rows_are_measured_exactly(monkeypatch, metric):
     rng = np.random.default_rng(4)
